@@ -19,35 +19,35 @@ TOLERANCE = T.DecimalType(3, 2)
 TS = T.TimestampNTZType()
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
 
 
-COMPANY = _struct("id bigint, inn bigint, name string, address string, type string, update_date timestamp_ntz")
-LICENSES = _struct("lic_id bigint, id bigint, lic_type string, update_date timestamp_ntz")
-CURATORS = _struct("inn bigint, curator string, department string, other_dep string, update_date timestamp_ntz")
-FORM_LINES = _struct("line_id bigint, line_name string, update_date timestamp_ntz")
-CATEGORIZATION = _struct("inn bigint, category string, dates timestamp_ntz")
-CREDIT_ORG = _struct("inn bigint")
-REPORT_FORMS = _struct("form_id bigint, version bigint")
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A schema of nullable fields (built without a session, so workers can import it)."""
+    return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
+
+
+COMPANY = _struct(("id", LONG), ("inn", LONG), ("name", STR), ("address", STR), ("type", STR), ("update_date", TS))
+LICENSES = _struct(("lic_id", LONG), ("id", LONG), ("lic_type", STR), ("update_date", TS))
+CURATORS = _struct(("inn", LONG), ("curator", STR), ("department", STR), ("other_dep", STR), ("update_date", TS))
+FORM_LINES = _struct(("line_id", LONG), ("line_name", STR), ("update_date", TS))
+CATEGORIZATION = _struct(("inn", LONG), ("category", STR), ("dates", TS))
+CREDIT_ORG = _struct(("inn", LONG))
+REPORT_FORMS = _struct(("form_id", LONG), ("version", LONG))
 FILINGS = _struct(
-    "id bigint, form_id bigint, line_id bigint, value decimal(22,4), dates timestamp_ntz, received_at timestamp_ntz"
-)
-CLIENT_COUNTS = _struct(
-    "inn bigint, bo_du_dep string, clients bigint, dates timestamp_ntz, received_at timestamp_ntz"
+    ("id", LONG), ("form_id", LONG), ("line_id", LONG), ("value", MONEY), ("dates", TS), ("received_at", TS)
 )
+CLIENT_COUNTS = _struct(("inn", LONG), ("bo_du_dep", STR), ("clients", LONG), ("dates", TS), ("received_at", TS))
 
 REPORT = _struct(
-    "trg_num string, dates timestamp_ntz, period string, trg_dep string, department string, curator string, "
-    "views string, inn bigint, name string, sign string, category string, trg_name string, ed_izm string, "
-    "trg_wasvalue decimal(22,2), trg_nowvalue decimal(22,2), abs_ch decimal(22,2), otn_ch decimal(28,4), "
-    "diapazon string, trig int, update_date timestamp_ntz"
+    ("trg_num", STR), ("dates", TS), ("period", STR), ("trg_dep", STR), ("department", STR), ("curator", STR),
+    ("views", STR), ("inn", LONG), ("name", STR), ("sign", STR), ("category", STR), ("trg_name", STR),
+    ("ed_izm", STR), ("trg_wasvalue", MONEY_2), ("trg_nowvalue", MONEY_2), ("abs_ch", MONEY_2), ("otn_ch", RATIO),
+    ("diapazon", STR), ("trig", INT), ("update_date", TS),
 )
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
-CATEGORY_INTERVALS = _struct(
-    "inn bigint, category string, effective_from timestamp_ntz, effective_to timestamp_ntz"
-)
-WATERMARKS = _struct("schema_name string, table_name string, update_date timestamp_ntz")
+CATEGORY_INTERVALS = _struct(("inn", LONG), ("category", STR), ("effective_from", TS), ("effective_to", TS))
+WATERMARKS = _struct(("schema_name", STR), ("table_name", STR), ("update_date", TS))
 
 # Input tables by name, in the positional column order their sources deliver.
 INPUT_SCHEMAS: dict[str, T.StructType] = {
