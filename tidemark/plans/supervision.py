@@ -221,7 +221,9 @@ def exclusion_periods(t: Tables, h: Histories, cfg: SupervisionConfig = DEFAULT)
 
 
 def excluded_by_run(t: Tables, h: Histories, schedule: Schedule, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
-    """``inn, _run`` for every run that excludes the inn."""
+    """``inn, _run`` for every run that excludes the inn.  The list is small (at most the
+    credit organisations times the runs) and is checkpointed, so the series read a short,
+    already evaluated table."""
     periods = exclusion_periods(t, h, cfg)
     loads = F.array(*[ts_lit(x) for x in schedule.load_times])
     runs = F.array(*[ts_lit(x) for x in schedule.run_times])
@@ -230,8 +232,10 @@ def excluded_by_run(t: Tables, h: Histories, schedule: Schedule, cfg: Supervisio
         lambda k: (F.element_at(loads, k + 1) >= F.col("_from"))
         & (F.col("_until").isNull() | (F.element_at(loads, k + 1) < F.col("_until"))),
     )
-    return periods.select("inn", F.explode(ks).alias("_k")).select(
-        "inn", F.element_at(runs, F.col("_k") + 1).alias(RUN)
+    return (
+        periods.select("inn", F.explode(ks).alias("_k"))
+        .select("inn", F.element_at(runs, F.col("_k") + 1).alias(RUN))
+        .checkpoint(eager=True)
     )
 
 
@@ -241,10 +245,13 @@ def dealer_only_exclusion(t: Tables, h: Histories, cfg: SupervisionConfig = DEFA
     return excluded_by_run(t, h, Schedule.everything(), cfg).select("inn").distinct()
 
 
-def _not_excluded(df: DataFrame, excluded: DataFrame) -> DataFrame:
+def _not_excluded(df: DataFrame, excluded: DataFrame, schedule: Schedule) -> DataFrame:
     """Null-aware ``inn NOT IN (excluded inns of the row's run)``: a NULL inn passes only in
     runs whose exclusion list is empty."""
     kept = df.join(excluded, ["inn", RUN], "left_anti")
+    if schedule.size == 1:
+        # One run: whether its list is empty is a single scalar, evaluated once.
+        return kept.where(F.col("inn").isNotNull() | ~excluded.exists())
     busy_runs = excluded.select(RUN).distinct().withColumn("_busy", F.lit(True))
     kept = kept.join(busy_runs, RUN, "left")
     return kept.where(F.col("inn").isNotNull() | F.col("_busy").isNull()).drop("_busy")
@@ -282,7 +289,7 @@ def _capital_series(
     s = join_as_of(s, h.company, [("id", "id")], at, take={"inn": "inn", "name": "name"})
     if excluded is None:
         excluded = excluded_by_run(t, h, schedule, cfg)
-    s = _not_excluded(s, excluded)
+    s = _not_excluded(s, excluded, schedule)
     return s.select(RUN, "dates", "inn", "name", "value").dropDuplicates()
 
 
