@@ -276,15 +276,25 @@ def _capital_series(
     line_filter: bool,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    s = schedule.stage(
-        facts.where(F.col("dates").isNotNull()).select("id", "form_id", "line_id", "value", "dates", "received_at")
-    ).drop("received_at")
+    rows = facts.where(F.col("dates").isNotNull()).select("id", "form_id", "line_id", "value", "dates", "received_at")
+    lines = h.form_lines.where(F.col("line_name") == cfg.own_funds_line)
+    originals = t.report_forms.where(F.col("version") == 0).select("form_id")
+    if schedule.size > 1:
+        # Before rows are repeated for every run that sees them, drop those that no run
+        # can keep: not an original filing, never an own-funds line, never a licensed or
+        # known firm.  Each test is an equi semi join against a small key set.
+        rows = rows.join(originals, "form_id", "left_semi")
+        if line_filter:
+            rows = rows.join(lines.where(F.col("is_deleted") == 0).select("line_id").distinct(), "line_id", "left_semi")
+        licensed = h.licenses.where((F.col("is_deleted") == 0) & F.col("lic_type").isin(*cfg.capital_licences))
+        rows = rows.join(licensed.select("id").distinct(), "id", "left_semi")
+        rows = rows.join(h.company.where(F.col("is_deleted") == 0).select("id").distinct(), "id", "left_semi")
+    s = schedule.stage(rows).drop("received_at")
     at = schedule.lookup_date(F.col("dates"))
     if line_filter:
-        lines = h.form_lines.where(F.col("line_name") == cfg.own_funds_line)
         s = join_as_of(s, lines, [("line_id", "line_id")], at, how="left_semi")
-    originals = t.report_forms.where(F.col("version") == 0).select("form_id")
-    s = s.join(originals, "form_id", "left_semi")
+    if schedule.size == 1:
+        s = s.join(originals, "form_id", "left_semi")
     s = _licensed(s, h, cfg.capital_licences, at)
     s = join_as_of(s, h.company, [("id", "id")], at, take={"inn": "inn", "name": "name"})
     if excluded is None:
