@@ -75,6 +75,27 @@ def distinct_load_rows(snapshots: DataFrame, spec: Versioned) -> DataFrame:
     return snapshots.where(F.col(spec.key).isNotNull()).select(*cols).distinct()
 
 
+def rows_per_load(snapshots: DataFrame, spec: Versioned, by: list[str]) -> DataFrame:
+    """One row per ``by`` group (a key, or a key and load) with ``_n`` = 1 when all its
+    rows are identical and 2 when they conflict, and the row's attributes.
+
+    The smallest and largest row of each group are kept with ``min``/``max`` of the row
+    struct; both combine on the map side, so repeated rows of a hot key collapse before
+    the shuffle and no group is ever gathered whole into one task.
+    """
+    tracked = list(spec.tracked)
+    row = F.struct(*[F.col(c) for c in tracked])
+    agg = snapshots.where(F.col(spec.key).isNotNull()).groupBy(*by).agg(
+        F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    )
+    same = all_equal_null_safe([F.col(f"_lo.{c}") for c in tracked], [F.col(f"_hi.{c}") for c in tracked])
+    return agg.select(
+        *by,
+        F.when(same, F.lit(1)).otherwise(F.lit(2)).alias("_n"),
+        *[F.col(f"_lo.{c}").alias(c) for c in tracked],
+    )
+
+
 def validate_snapshots(snapshots: DataFrame, spec: Versioned) -> DataFrame:
     """Problems per load: ``null_key`` (rows with a NULL key, counted) and ``conflicting_key``
     (a key with two or more different rows; ``n_rows`` is its number of distinct rows).
@@ -149,21 +170,17 @@ def key_timeline(
     """
     key, tracked = spec.key, list(spec.tracked)
     li = load_index(snapshots, spec.load_col, loads)
-    rows = distinct_load_rows(snapshots, spec).join(
+    rows = rows_per_load(snapshots, spec, [key, spec.load_col]).join(
         li.withColumnRenamed("_load", spec.load_col), spec.load_col
     )
     max_li = li.agg(F.max("_li")).scalar()
 
     by_key = Window.partitionBy(key).orderBy("_li")
-    same_load = by_key.rangeBetween(0, 0)
     rows = (
-        rows.withColumn("_n", F.count(F.lit(1)).over(same_load))
-        .withColumn("_prev", F.lag("_li").over(by_key))
+        rows.withColumn("_prev", F.lag("_li").over(by_key))
         .withColumn("_next", F.lead("_li").over(by_key))
         .withColumn("_max", max_li)
     )
-    first_of_load = F.col("_prev").isNull() | (F.col("_prev") < F.col("_li"))
-
     def state(index: Column, kind: Column, with_attrs: Column) -> Column:
         return F.struct(
             index.alias("_li"),
@@ -172,7 +189,7 @@ def key_timeline(
         )
 
     absent = F.lit(ABSENT)
-    gap = F.col("_prev").isNotNull() & (F.col("_li") - F.col("_prev") > 1) & first_of_load
+    gap = F.col("_prev").isNotNull() & (F.col("_li") - F.col("_prev") > 1)
     trailing = F.col("_next").isNull() & (F.col("_li") < F.col("_max"))
     if every_load:
         gap_states = F.transform(
@@ -187,13 +204,10 @@ def key_timeline(
         gap_states = F.array(F.when(gap, state(F.col("_prev") + 1, absent, F.lit(False))))
         tail_states = F.array(F.when(trailing, state(F.col("_li") + 1, absent, F.lit(False))))
     own = F.array(
-        F.when(
-            first_of_load,
-            state(
-                F.col("_li"),
-                F.when(F.col("_n") > 1, F.lit(QUARANTINED)).otherwise(F.lit(PRESENT)),
-                F.col("_n") == 1,
-            ),
+        state(
+            F.col("_li"),
+            F.when(F.col("_n") > 1, F.lit(QUARANTINED)).otherwise(F.lit(PRESENT)),
+            F.col("_n") == 1,
         )
     )
     states = F.filter(F.concat(gap_states, own, tail_states), lambda s: s.isNotNull())
@@ -271,9 +285,8 @@ def initial_history(snapshot: DataFrame, spec: Versioned, as_of: datetime | Colu
     """Seed a history from one load: every non-quarantined row becomes an open, live version
     from ``as_of`` (by default the row's own load time)."""
     start = (as_of if isinstance(as_of, Column) else ts_lit(as_of)) if as_of is not None else F.col(spec.load_col)
-    rows = snapshot.where(F.col(spec.key).isNotNull()).select(spec.key, *spec.tracked, start.alias("_from")).distinct()
-    counted = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(spec.key)))
-    return counted.where(F.col("_n") == 1).select(
+    per_key = rows_per_load(snapshot.withColumn("_from", start), spec, [spec.key, "_from"])
+    return per_key.where(F.col("_n") == 1).select(
         spec.key,
         *spec.tracked,
         F.col("_from").cast("timestamp_ntz").alias("effective_from"),
@@ -296,13 +309,8 @@ def apply_snapshot(history: DataFrame, snapshot: DataFrame, spec: Versioned, as_
     """
     key, tracked = spec.key, list(spec.tracked)
     t = ts_lit(as_of)
-    snap = (
-        snapshot.where(F.col(key).isNotNull())
-        .select(key, *tracked)
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*tracked)).alias("_row"))
-    )
+    per_key = rows_per_load(snapshot, spec, [key])
+    snap = per_key.select(key, "_n", F.struct(*[F.col(c) for c in tracked]).alias("_row"))
     is_open = F.col("effective_to") == end_ts()
     closed = history.where(~is_open).select(*spec.history_columns)
     open_rows = history.where(is_open).select(*spec.history_columns)
