@@ -181,37 +181,31 @@ def key_timeline(
         .withColumn("_next", F.lead("_li").over(by_key))
         .withColumn("_max", max_li)
     )
-    def state(index: Column, kind: Column, with_attrs: Column) -> Column:
-        return F.struct(
-            index.alias("_li"),
-            kind.alias("_kind"),
-            *[F.when(with_attrs, F.col(c)).alias(c) for c in tracked],
-        )
-
-    absent = F.lit(ABSENT)
+    # Each row stands for its own state and for the absences that follow it: the loads
+    # skipped before its next appearance, or after its last one.  Only (load, kind) pairs
+    # are generated, with built-in array functions; the attributes stay plain columns.
+    none = F.array().cast("array<int>")
     gap = F.col("_prev").isNotNull() & (F.col("_li") - F.col("_prev") > 1)
     trailing = F.col("_next").isNull() & (F.col("_li") < F.col("_max"))
     if every_load:
-        gap_states = F.transform(
-            F.when(gap, F.sequence(F.col("_prev") + 1, F.col("_li") - 1)).otherwise(F.array().cast("array<int>")),
-            lambda i: state(i, absent, F.lit(False)),
-        )
-        tail_states = F.transform(
-            F.when(trailing, F.sequence(F.col("_li") + 1, F.col("_max"))).otherwise(F.array().cast("array<int>")),
-            lambda i: state(i, absent, F.lit(False)),
-        )
+        gap_loads = F.when(gap, F.sequence(F.col("_prev") + 1, F.col("_li") - 1)).otherwise(none)
+        tail_loads = F.when(trailing, F.sequence(F.col("_li") + 1, F.col("_max"))).otherwise(none)
     else:
-        gap_states = F.array(F.when(gap, state(F.col("_prev") + 1, absent, F.lit(False))))
-        tail_states = F.array(F.when(trailing, state(F.col("_li") + 1, absent, F.lit(False))))
-    own = F.array(
-        state(
-            F.col("_li"),
-            F.when(F.col("_n") > 1, F.lit(QUARANTINED)).otherwise(F.lit(PRESENT)),
-            F.col("_n") == 1,
-        )
+        gap_loads = F.when(gap, F.array(F.col("_prev") + 1)).otherwise(none)
+        tail_loads = F.when(trailing, F.array(F.col("_li") + 1)).otherwise(none)
+    absences = F.concat(gap_loads, tail_loads)
+    state_type = "array<struct<_li:int,_kind:string>>"
+    absent_states = F.arrays_zip(absences, F.array_repeat(F.lit(ABSENT), F.size(absences))).cast(state_type)
+    own_kind = F.when(F.col("_n") > 1, F.lit(QUARANTINED)).otherwise(F.lit(PRESENT))
+    own_state = F.array(F.struct(F.col("_li").cast("int").alias("_li"), own_kind.alias("_kind"))).cast(state_type)
+    exploded = rows.select(key, *tracked, F.explode(F.concat(own_state, absent_states)).alias("_s"))
+    kind = F.col("_s._kind")
+    timeline = exploded.select(
+        key,
+        F.col("_s._li").alias("_li"),
+        kind.alias("_kind"),
+        *[F.when(kind == PRESENT, F.col(c)).alias(c) for c in tracked],
     )
-    states = F.filter(F.concat(gap_states, own, tail_states), lambda s: s.isNotNull())
-    timeline = rows.select(key, F.inline(states))
     return timeline, li
 
 

@@ -98,11 +98,14 @@ class Store:
 
 
 def _write_history(store: Store, state: str, spec: Versioned, history: DataFrame, as_of: datetime, segments: list[str]) -> list[str]:
-    """Write a history as (new closed segment, open table); returns the segment list."""
+    """Write a history as (new closed segment, open table); returns the segment list.  The
+    history is computed once, written whole to a work folder of the state, and split from
+    there."""
     is_open = F.col("effective_to") == end_ts()
-    materialize(history.where(is_open).select(*spec.history_columns), f"{store.state_path(state)}/open/{spec.table}")
+    whole = materialize(history.select(*spec.history_columns), f"{store.state_path(state)}/_work/{spec.table}")
+    materialize(whole.where(is_open), f"{store.state_path(state)}/open/{spec.table}")
     seg = store.segment_path(spec.table, as_of)
-    materialize(history.where(~is_open).select(*spec.history_columns), seg)
+    materialize(whole.where(~is_open), seg)
     return [*segments, seg]
 
 
