@@ -55,18 +55,26 @@ PRESENT, ABSENT, QUARANTINED = "P", "A", "Q"
 # ---------------------------------------------------------------------------------------
 
 
+MAX_LOADS = 100000
+
+
 def load_index(snapshots: DataFrame, load_col: str = "update_date", loads: DataFrame | None = None) -> DataFrame:
     """Number the distinct load times in order: columns ``(_li, _load)``, ``_li`` from 0.
 
-    The result has one row per load (a control table that grows by one row per run), so
-    the unpartitioned window over it is cheap.  ``loads`` may list the loads explicitly,
-    for example when a load can be empty.
+    Loads are a control list that grows by one row per run (monthly), so the list is read
+    to the driver, checked against ``MAX_LOADS``, and turned into a small local table that
+    every join with it broadcasts.  ``loads`` may list the loads explicitly (column
+    ``_load``), for example when a load can be empty.
     """
     src = loads if loads is not None else snapshots.select(F.col(load_col).alias("_load"))
-    distinct = src.where(F.col("_load").isNotNull()).distinct()
-    return distinct.select(
-        (F.row_number().over(Window.orderBy("_load")) - 1).alias("_li"), "_load"
-    )
+    times = [
+        r[0]
+        for r in src.where(F.col("_load").isNotNull()).distinct().orderBy("_load").limit(MAX_LOADS + 1).collect()
+    ]
+    if len(times) > MAX_LOADS:
+        raise ValueError(f"more than {MAX_LOADS} loads")
+    rows = [(i, t) for i, t in enumerate(times)]
+    return snapshots.sparkSession.createDataFrame(rows, "_li int, _load timestamp_ntz")
 
 
 def distinct_load_rows(snapshots: DataFrame, spec: Versioned) -> DataFrame:
@@ -170,16 +178,16 @@ def key_timeline(
     """
     key, tracked = spec.key, list(spec.tracked)
     li = load_index(snapshots, spec.load_col, loads)
-    rows = rows_per_load(snapshots, spec, [key, spec.load_col]).join(
-        li.withColumnRenamed("_load", spec.load_col), spec.load_col
-    )
-    max_li = li.agg(F.max("_li")).scalar()
-
+    max_li = li.count() - 1
+    # Number the loads first (a join with the small load table), then reduce each key and
+    # load to one row; aggregating first and joining afterwards made a far slower plan.
+    numbered = snapshots.join(li.withColumnRenamed("_load", spec.load_col), spec.load_col)
+    rows = rows_per_load(numbered, spec, [key, "_li"])
     by_key = Window.partitionBy(key).orderBy("_li")
     rows = (
         rows.withColumn("_prev", F.lag("_li").over(by_key))
         .withColumn("_next", F.lead("_li").over(by_key))
-        .withColumn("_max", max_li)
+        .withColumn("_max", F.lit(max_li))
     )
     # Each row stands for its own state and for the absences that follow it: the loads
     # skipped before its next appearance, or after its last one.  Only (load, kind) pairs
