@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\n| *[^ \n]+| +")
 END = -1
-MOST_EDGES = 2_500_000  # a worker's lattices; beyond it, it begins anew
+HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
+MOST_EDGES = 5_000_000  # a worker's lattices; beyond it, it begins anew
 MOST_WORDS = 150_000  # worked on at a time, unless one text has more
 SAMPLES = "sample int, ids array<int>, log_chance double, inclusion double, lossless boolean"
 
 
 class Pieces:
-    """A model's pieces.  ``weight`` falls with a piece's rank, as word counts do."""
+    """A model's pieces.  ``weight``, a logarithm, falls with a piece's rank as word counts do."""
 
     def __init__(self, model_file: str):
         import sentencepiece
@@ -59,9 +60,20 @@ class Pieces:
             raise ValueError("the model has no pieces for single bytes")
         first = min(self.ids.values())
         total = np.log(len(self.ids)) + 0.58
-        self.weight = {text: 1 / ((i - first + 2) * total) for text, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
-        self.unknown = 1e-9  # of a character that has no piece and is spelt in bytes
+        self.weight = {text: -np.log((i - first + 2) * total) for text, i in self.ids.items()}
+        self.unknown = -20.0  # of a character that has no piece and is spelt in bytes
+        #: By length from 1, hashes of the pieces in order, with ids and weights.
+        self.by_length = [self._table([x for x in self.ids if len(x) == n]) for n in range(1, max(map(len, self.ids)) + 1)]
+
+    def _table(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = []
+        for text in texts or ["\0"]:
+            h = 0
+            for c in text:
+                h = (h * int(HASH_STEP) + ord(c) + 1) % (1 << 64)
+            rows.append((h, self.ids.get(text, -1), self.weight.get(text, 0.0)))
+        hashes, ids, weights = zip(*sorted(rows), strict=True)
+        return np.array(hashes, np.uint64), np.array(ids), np.array(weights)
 
     def decode(self, ids: list[int]) -> str:
         """The text; a text's ids begin with a blank that isn't part of it."""
@@ -69,55 +81,85 @@ class Pieces:
 
 
 class Lattices:
-    """Lattices of words, side by side.  An edge has its chance among those of its node."""
+    """Lattices of words, side by side.  An edge has its chance among those of its node; the
+    edges of a node lie together, and ``key`` is the node's number plus the chances so far."""
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         self.start: dict[str, int] = {}
         self.nodes = 0
-        self.new: tuple[list, ...] = ([], [], [], [])
         self.key, self.to, self.id, self.chance = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0)
 
-    def add(self, word: str) -> None:
-        known, weight, longest, n = self.pieces.ids, self.pieces.weight, self.pieces.longest, len(word)
-        keys, to, ids, chances = self.new
-        mass, node = [0.0] * n + [1.0], [0] * n + [END]
-        for i in range(n - 1, -1, -1):
-            found = []
-            for j in range(i + 1, min(n, i + longest) + 1):
-                part = word[i:j]
-                if part in known:
-                    found.append((weight[part] * mass[j], known[part], node[j]))
-            if word[i] not in known:
-                spelt, after = word[i].encode("utf-8", "surrogatepass"), node[i + 1]
-                for byte in reversed(spelt[1:]):
-                    keys.append(self.nodes + 1.0), to.append(after), ids.append(self.pieces.byte_ids[byte]), chances.append(1.0)
-                    after = self.nodes
-                    self.nodes += 1
-                found.append((self.pieces.unknown * mass[i + 1], self.pieces.byte_ids[spelt[0]], after))
-            total, below = sum(x[0] for x in found), 0.0
-            for part, piece, after in found:
-                below += part
-                keys.append(self.nodes + below / total), to.append(after), ids.append(piece), chances.append(part / total)
-            keys[-1] = self.nodes + 1.0
-            mass[i], node[i] = total, self.nodes
-            self.nodes += 1
-            if total < 1e-200:  # only ratios count
-                mass[i : i + longest + 1] = [x * 1e200 for x in mass[i : i + longest + 1]]
-        self.start[word] = node[0]
-
     def starts(self, words: list[str]) -> np.ndarray:
+        """Each word's first node."""
         if len(self.key) > MOST_EDGES:
             self.__init__(self.pieces)
-        for word in set(words):
-            if word not in self.start:
-                self.add(word)
-        if self.new[0]:
-            old = (self.key, self.to, self.id, self.chance)
-            self.key, self.to, self.id, self.chance = (np.concatenate([a, np.array(b, a.dtype)]) for a, b in zip(old, self.new, strict=True))
-            self.new = ([], [], [], [])
+        if new := [w for w in set(words) if w not in self.start]:
+            self._add(new)
         return np.fromiter(map(self.start.__getitem__, words), np.int64, len(words))
 
+    def _edges(self, chars: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Every piece found within a word: begin, length, id and log weight."""
+        found, at, hashes = [], np.arange(len(chars)), np.zeros(len(chars), np.uint64)
+        for length, (known, ids, weights) in enumerate(self.pieces.by_length, 1):
+            inside = at + length <= end[at]
+            at, hashes = at[inside], hashes[inside]
+            hashes = hashes * HASH_STEP + chars[at + length - 1]
+            k = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            hit = known[k] == hashes
+            found.append((at[hit], np.full(hit.sum(), length), ids[k[hit]], weights[k[hit]]))
+        spelt = np.setdiff1d(np.arange(len(chars)), found[0][0])
+        found.append((spelt, np.ones(len(spelt), int), np.full(len(spelt), -1), np.full(len(spelt), self.pieces.unknown)))
+        begin, length, ids, weights = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(begin * 64 + length)
+        return begin[order], length[order], ids[order], weights[order]
+
+    def _add(self, words: list[str]) -> None:
+        text = "".join(words)
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        end = np.repeat(np.cumsum(sizes), sizes)
+        begin, length, ids, weights = self._edges(chars, end)
+        after = begin + length
+        last = after == end[begin]
+
+        # masses from the words' ends to their beginnings
+        mass, chance = np.zeros(len(chars) + 1), np.empty(len(begin))
+        order = np.argsort(end[begin] - begin, kind="stable")
+        turns = np.flatnonzero(np.diff((end[begin] - begin)[order], prepend=0))
+        for a, b in zip(turns, [*turns[1:], len(order)], strict=True):
+            own = order[a:b]
+            value = weights[own] + np.where(last[own], 0, mass[after[own]])
+            first = np.flatnonzero(np.diff(begin[own], prepend=-1))
+            count = np.diff(first, append=len(own))
+            top = np.maximum.reduceat(value, first)
+            part = np.exp(value - np.repeat(top, count))
+            total = np.add.reduceat(part, first)
+            mass[begin[own[first]]] = top + np.log(total)
+            chance[own] = part / np.repeat(total, count)
+        first = np.flatnonzero(np.diff(begin, prepend=-1))
+        count = np.diff(first, append=len(begin))
+        sums = np.cumsum(chance)
+        key = self.nodes + begin + np.minimum(sums - np.repeat((sums - chance)[first], count), 1)
+        key[first + count - 1] = self.nodes + begin[first] + 1
+        to = np.where(last, END, self.nodes + after)
+
+        # characters without a piece go through a node for each further byte
+        node, more = self.nodes + len(chars), []
+        for edge in np.flatnonzero(ids < 0):
+            spelt = [self.pieces.byte_ids[x] for x in text[begin[edge]].encode("utf-8", "surrogatepass")]
+            goal, ids[edge] = to[edge], spelt[0]
+            for k, piece in enumerate(spelt[1:], 2):
+                if k == 2:
+                    to[edge] = node
+                more.append((node + 1.0, goal if k == len(spelt) else node + 1, piece, 1.0))
+                node += 1
+        new = [(key, to, ids, chance), *([tuple(zip(*more, strict=True))] if more else [])]
+        old = (self.key, self.to, self.id, self.chance)
+        self.key, self.to, self.id, self.chance = (np.concatenate([x, *(n[i] for n in new)]).astype(x.dtype) for i, x in enumerate(old))
+        self.start.update(zip(words, (self.nodes + np.cumsum(sizes) - sizes).tolist(), strict=True))
+        self.nodes = node
+
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draws a way from each node to its word's end: all edges, and how many each has."""
         count, steps = np.zeros(len(nodes), np.int64), []
