@@ -198,6 +198,8 @@ class Searcher:
                     words = (text, words_of(texts.iloc[text]))
                 first, around = int(part.step[p]) * STEP, len(item.words)
                 near = words[1][max(0, first - around) : first + 2 * STEP + around]
+                if sum(map(set(near).__contains__, item.words)) < self.min_overlap * len(item.words):
+                    continue  # no subsequence can be longer than that
                 overlap = common_subsequence(item.words, near) / len(item.words)
                 if overlap >= self.min_overlap and common_subsequence(item.answer, near) >= self.min_overlap * len(item.answer):
                     found[text][item.item_id] = (float(cosines[p, q]), overlap)
