@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize, new_workspace
+
 #: Words that insult or demean people, by kind.
 LEXICONS: dict[str, tuple[str, ...]] = {
     "insults": ("idiot", "idiots", "moron", "morons", "imbecile", "dumbass", "jackass", "loser", "losers", "clown", "stupid"),
@@ -35,6 +37,8 @@ PATTERNS: dict[str, str] = {
     "shouts": r"\b[A-Z]{4,}\b(?:\W+[A-Z]{4,}\b){2}",
 }
 MINED_VOTERS = 12
+#: Word beginnings that a task counts before it passes the counts on.
+MOST_COUNTED = 200_000
 WORD = re.compile(r"\w+")
 
 
@@ -154,6 +158,9 @@ def _chance(z: np.ndarray) -> np.ndarray:
 def _telling_stems(sample: DataFrame, most: int = 4000) -> tuple[pd.DataFrame, float]:
     """The word beginnings that most clearly go with either label, and the toxic share."""
 
+    def counted(n: Counter, bad: Counter) -> pd.DataFrame:
+        return pd.DataFrame({"stem": pd.Series(list(n), dtype=object), "n": list(n.values()), "bad": [bad[x] for x in n]})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             n, bad = Counter(), Counter()
@@ -162,7 +169,10 @@ def _telling_stems(sample: DataFrame, most: int = 4000) -> tuple[pd.DataFrame, f
                 n.update(found)
                 if toxic:
                     bad.update(found)
-            yield pd.DataFrame({"stem": pd.Series(list(n), dtype=object), "n": list(n.values()), "bad": [bad[x] for x in n]})
+                if len(n) > MOST_COUNTED:
+                    yield counted(n, bad)
+                    n, bad = Counter(), Counter()
+            yield counted(n, bad)
 
     n, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
@@ -192,11 +202,11 @@ def score_toxicity(
     Without labels, only word lists and patterns vote.  A column ``toxicity`` is replaced."""
     docs = docs.drop("toxicity")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    total = rows.count()
-    chosen = usable & (F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(1e6 * min(1, sample_rows / max(total, 1))))
-    sample = docs.where(chosen).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).limit(2 * sample_rows)
     known = labels.where(F.col("toxic").isNotNull()).groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
-    sample = sample.join(known, "id", "left").persist()
+    # chosen by id and text, so that rows with one id aren't all taken together
+    chosen = F.pmod(F.xxhash64(id_column, text_column), F.lit(1_000_000)) < int(1e6 * min(1, sample_rows / max(rows.count(), 1)))
+    sample = docs.where(usable & chosen).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    sample = materialize(sample.join(known, "id", "left").select("text", "toxic"), f"{new_workspace(docs.sparkSession, 'toxicity')}/sample")
     telling, share = _telling_stems(sample.where("toxic IS NOT NULL"))
     names = list(telling["stem"])
     sure = telling[(telling["z"] > 0) & (telling["bad"] > 0.95 * telling["n"])]
@@ -219,15 +229,14 @@ def score_toxicity(
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = {x: k for k, x in enumerate(names)}
         for batch in batches:
-            found = [stems(t) for t in batch["text"]]
-            yield pd.DataFrame({
-                "toxic": batch["toxic"],
-                "votes": [voters(t, f) for t, f in zip(batch["text"], found, strict=True)],
-                "found": [sorted(number[x] for x in number.keys() & f) for f in found],
-            })
+            votes, found = [], []
+            for text in batch["text"]:
+                own = stems(text)
+                votes.append(voters(text, own))
+                found.append(sorted(number[x] for x in number.keys() & own))
+            yield pd.DataFrame({"toxic": batch["toxic"], "votes": votes, "found": pd.Series(found, dtype=object)})
 
     seen = sample.mapInPandas(features, "toxic double, votes long, found array<int>").toPandas()
-    sample.unpersist()
     odds = model.log_odds(seen["votes"].to_numpy(np.int64)) + (seen["toxic"].fillna(0.5).to_numpy(float) - 0.5) * 12
     classifier = Classifier.fit(names, [np.asarray(x, int) for x in seen["found"]], _chance(odds))
 
