@@ -44,6 +44,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        #: A special token's text and id: it parts words that are encoded in one go.
+        self.mark, self.mark_id = next(((x.content, i) for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special), (None, -1))
+
+    def _encode_new(self, words: list[str]) -> None:
+        single = words if self.mark is None else [w for w in words if "<" in w]
+        found = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        self.known.update(zip(single, (np.array(e.ids, self.dtype).tobytes() for e in found), strict=True))
+        together = [w for w in words if w not in self.known]
+        if together:
+            (found,) = self.tokenizer.encode_batch_fast([self.mark.join(together)], add_special_tokens=False)
+            ids = np.array(found.ids, self.dtype)
+            marks = np.flatnonzero(ids == self.mark_id) * self.dtype.itemsize
+            data = ids.tobytes()
+            begins, ends = [0, *(marks + self.dtype.itemsize).tolist()], [*marks.tolist(), len(data)]
+            self.known.update(zip(together, (data[a:b] for a, b in zip(begins, ends, strict=True)), strict=True))
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -52,8 +67,7 @@ class WordEncoder:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known = {}
                 new = list(set(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update(zip(new, (np.array(e.ids, self.dtype).tobytes() for e in found), strict=True))
+            self._encode_new(new)
         return b"".join(map(self.known.__getitem__, words))
 
 
