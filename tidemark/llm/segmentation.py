@@ -64,6 +64,10 @@ class Pieces:
         self.unknown = -20.0  # of a character that has no piece and is spelt in bytes
         #: By length from 1, hashes of the pieces in order, with ids and weights.
         self.by_length = [self._table([x for x in self.ids if len(x) == n]) for n in range(1, max(map(len, self.ids)) + 1)]
+        #: Whether any piece's hash begins with these 20 bits.
+        self.seen = np.zeros(1 << 20, bool)
+        for hashes, _, _ in self.by_length:
+            self.seen[hashes >> np.uint64(44)] = True
 
     def _table(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = []
@@ -88,7 +92,8 @@ class Lattices:
         self.pieces = pieces
         self.start: dict[str, int] = {}
         self.nodes = 0
-        self.key, self.to, self.id, self.chance = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0)
+        self.first = np.empty(0, np.int32)  # edge of each node
+        self.key, self.to, self.id, self.chance = np.empty(0), np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0)
 
     def starts(self, words: list[str]) -> np.ndarray:
         """Each word's first node."""
@@ -105,13 +110,15 @@ class Lattices:
             inside = at + length <= end[at]
             at, hashes = at[inside], hashes[inside]
             hashes = hashes * HASH_STEP + chars[at + length - 1]
-            k = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hit = known[k] == hashes
-            found.append((at[hit], np.full(hit.sum(), length), ids[k[hit]], weights[k[hit]]))
+            likely = np.flatnonzero(self.pieces.seen[hashes >> np.uint64(44)])
+            k = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1)
+            hit = known[k] == hashes[likely]
+            k, begin = k[hit], at[likely[hit]]
+            found.append((begin, np.full(len(k), length), ids[k], weights[k]))
         spelt = np.setdiff1d(np.arange(len(chars)), found[0][0])
         found.append((spelt, np.ones(len(spelt), int), np.full(len(spelt), -1), np.full(len(spelt), self.pieces.unknown)))
         begin, length, ids, weights = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(begin * 64 + length)
+        order = np.argsort(begin * 64 - length)  # long pieces first: they are the likely ones
         return begin[order], length[order], ids[order], weights[order]
 
     def _add(self, words: list[str]) -> None:
@@ -154,6 +161,8 @@ class Lattices:
                     to[edge] = node
                 more.append((node + 1.0, goal if k == len(spelt) else node + 1, piece, 1.0))
                 node += 1
+        edges = len(self.key)
+        self.first = np.concatenate([self.first, edges + first, edges + len(key) + np.arange(len(more))]).astype(np.int32)
         new = [(key, to, ids, chance), *([tuple(zip(*more, strict=True))] if more else [])]
         old = (self.key, self.to, self.id, self.chance)
         self.key, self.to, self.id, self.chance = (np.concatenate([x, *(n[i] for n in new)]).astype(x.dtype) for i, x in enumerate(old))
@@ -166,7 +175,11 @@ class Lattices:
         open_ = np.flatnonzero(nodes != END)
         node = nodes[open_]
         while len(open_):
-            edge = np.searchsorted(self.key, node + uniform(seeds[open_], len(steps)) * (1 - 1e-8), side="right")
+            edge, drawn = self.first[node], node + uniform(seeds[open_], len(steps)) * (1 - 1e-8)
+            beyond = np.flatnonzero(self.key[edge] <= drawn)
+            while len(beyond):
+                edge[beyond] += 1
+                beyond = beyond[self.key[edge[beyond]] <= drawn[beyond]]
             steps.append((open_, edge))
             count[open_] += 1
             node = self.to[edge]
