@@ -89,3 +89,12 @@ def test_corrected_band_applies_between_350_and_1000(spark):
     df = spark.createDataFrame([(OWN_FUNDS, D("500000000"), D("0"))], "trg_name string, maximum decimal(22,4), otn_ch decimal(28,4)")
     p = df.select(R.tolerance([own], F.col("trg_name"), F.col("maximum"), F.col("otn_ch"))).first()[0]
     assert p == D("0.28")
+
+
+def test_relative_change_is_rounded_once(spark):
+    rows = spark.createDataFrame(
+        [("8000000001.5999", "9599600001.9198"), ("100", "80"), ("-100", "-80"), ("-100", "20"), ("0", "5"), ("3", "3"), ("20000", "20001")],
+        "w string, n string",
+    )
+    found = rows.select(R.change_measures(F.col("w").cast("decimal(22,4)"), F.col("n").cast("decimal(22,4)"))["otn_ch"])
+    assert [str(r[0]) for r in found.collect()] == ["0.1999", "-0.2000", "-0.2000", "-1.2000", "0.0000", "0.0000", "0.0001"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import ts_lit
 from tidemark.plans import runs
 from tidemark.plans.inputs import prepared
-from tidemark.schemas import REPORT_COLUMNS, TRIGGERS_V
+from tidemark.schemas import REPORT_COLUMNS, REPORT_HISTORY_V
 
 LAST = datetime(2024, 12, 1)
 
@@ -56,8 +56,11 @@ def test_restart_and_repeat_change_nothing(spark, small, scratch):
     assert runs.Store(spark, broken).manifest() == before  # nothing published by the stopped run
     runs.run_month(spark, t, broken, LAST)
     runs.run_month(spark, t, broken, LAST)
+    for as_of in (datetime(2024, 10, 1), datetime(2024, 12, 2)):  # already passed; no such load
+        with pytest.raises(runs.LoadNotUsable):
+            runs.run_month(spark, t, broken, as_of)
     a, b = runs.Store(spark, clean), runs.Store(spark, broken)
-    for spec in (*runs.DIMENSIONS, TRIGGERS_V):
+    for spec in (*runs.DIMENSIONS, REPORT_HISTORY_V):
         assert bag(a.history(a.manifest(), spec.table)) == bag(b.history(b.manifest(), spec.table))
     assert bag(a.table(a.manifest(), "watermarks")) == bag(b.table(b.manifest(), "watermarks"))
 
@@ -67,12 +70,12 @@ def test_store_history_equals_one_pass_history(spark, small, backfill, scratch):
     runs.seed_store(spark, t, h, scratch, datetime(2024, 11, 1))
     runs.run_month(spark, t, scratch, LAST)
     store = runs.Store(spark, scratch)
-    incremental = store.history(store.manifest(), TRIGGERS_V.table)
+    incremental = store.history(store.manifest(), REPORT_HISTORY_V.table)
     one_pass = runs.report_history_from_runs(spark, backfill, runs.run_schedule(t))
-    assert bag(incremental, TRIGGERS_V.history_columns) == bag(one_pass, TRIGGERS_V.history_columns)
+    assert bag(incremental, REPORT_HISTORY_V.history_columns) == bag(one_pass, REPORT_HISTORY_V.history_columns)
     marks = {r["table_name"]: r["update_date"] for r in store.table(store.manifest(), "watermarks").collect()}
-    assert set(marks) == {"COMPANY", "LICENSES", "CURATORS", "FORM_LINES", "TRIGGERS"}
-    assert marks["TRIGGERS"] == one_pass.agg(F.max("effective_from")).first()[0]
+    assert set(marks) == {"COMPANY", "LICENSES", "CURATORS", "FORM_LINES", "REPORT_HISTORY"}
+    assert marks["REPORT_HISTORY"] == one_pass.agg(F.max("effective_from")).first()[0]
 
 
 def test_archive_takes_each_run_once(spark, small, backfill, scratch):

@@ -9,6 +9,7 @@ from tidemark.functions.time import (
     minus_second,
     month_end,
     month_index,
+    now,
     parse_timestamp,
     ts_lit,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "minus_second",
     "month_end",
     "month_index",
+    "now",
     "parse_timestamp",
     "tolerance_text",
     "ts_lit",

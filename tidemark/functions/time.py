@@ -22,6 +22,11 @@ _MASK_PATTERNS = {
 }
 
 
+def now() -> datetime:
+    """The current time in whole seconds, the default time of a run."""
+    return datetime.now().replace(microsecond=0)
+
+
 def ts_lit(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.lit(value).cast("timestamp_ntz")

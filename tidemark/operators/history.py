@@ -46,6 +46,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import all_equal_null_safe, end_ts, minus_second, ts_lit
 from tidemark.schemas import Versioned
+from tidemark.session import materialize, new_workspace
 
 PRESENT, ABSENT, QUARANTINED = "P", "A", "Q"
 
@@ -55,24 +56,18 @@ PRESENT, ABSENT, QUARANTINED = "P", "A", "Q"
 # ---------------------------------------------------------------------------------------
 
 
-MAX_LOADS = 100000
-
-
 def load_index(snapshots: DataFrame, load_col: str = "update_date", loads: DataFrame | None = None) -> DataFrame:
     """Number the distinct load times in order: columns ``(_li, _load)``, ``_li`` from 0.
 
     Loads are a control list that grows by one row per run (monthly), so the list is read
-    to the driver, checked against ``MAX_LOADS``, and turned into a small local table that
-    every join with it broadcasts.  ``loads`` may list the loads explicitly (column
+    to the driver and turned into a small local table.  ``loads`` may list the loads explicitly (column
     ``_load``), for example when a load can be empty.
     """
     src = loads if loads is not None else snapshots.select(F.col(load_col).alias("_load"))
     times = [
         r[0]
-        for r in src.where(F.col("_load").isNotNull()).distinct().orderBy("_load").limit(MAX_LOADS + 1).collect()
+        for r in src.where(F.col("_load").isNotNull()).distinct().orderBy("_load").collect()
     ]
-    if len(times) > MAX_LOADS:
-        raise ValueError(f"more than {MAX_LOADS} loads")
     rows = [(i, t) for i, t in enumerate(times)]
     return snapshots.sparkSession.createDataFrame(rows, "_li int, _load timestamp_ntz")
 
@@ -237,6 +232,9 @@ def build_history(
     """
     key, tracked = spec.key, list(spec.tracked)
     timeline, li = key_timeline(snapshots, spec, every_load=False, loads=loads)
+    # Written first: planning the comparisons below on top of the timeline's own plan takes
+    # far longer than the work itself.
+    timeline = materialize(timeline, f"{new_workspace(snapshots.sparkSession, 'timeline')}/{spec.table}")
     by_key = Window.partitionBy(key).orderBy("_li")
     before = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -261,9 +259,9 @@ def build_history(
         # A tombstone carries the attributes of the live version it follows.
         *[F.when(is_tomb, F.lag(c).over(by_key)).otherwise(F.col(c)).alias(c) for c in tracked],
     )
-    starts = li.select(F.col("_li"), F.col("_load").alias("effective_from"))
-    ends = li.select(F.col("_li").alias("_next_li"), minus_second(F.col("_load")).alias("_end"))
-    out = versions.join(starts, "_li").join(ends, "_next_li", "left")
+    # Load times are looked up by number, not joined: there are far fewer loads than versions.
+    times = F.array(*(ts_lit(r["_load"]) for r in li.orderBy("_li").collect())).cast("array<timestamp_ntz>")
+    out = versions.withColumns({"effective_from": F.get(times, F.col("_li")), "_end": minus_second(F.get(times, F.col("_next_li")))})
     cols = [
         key,
         *tracked,
@@ -283,6 +281,17 @@ def build_history(
     return out.select(*cols)
 
 
+def empty_history(snapshot: DataFrame, spec: Versioned) -> DataFrame:
+    """A history without versions, with the columns and types of ``snapshot``."""
+    return snapshot.limit(0).select(
+        spec.key,
+        *spec.tracked,
+        F.lit(None).cast("timestamp_ntz").alias("effective_from"),
+        F.lit(None).cast("timestamp_ntz").alias("effective_to"),
+        F.lit(None).cast("int").alias("is_deleted"),
+    )
+
+
 def initial_history(snapshot: DataFrame, spec: Versioned, as_of: datetime | Column | None = None) -> DataFrame:
     """Seed a history from one load: every non-quarantined row becomes an open, live version
     from ``as_of`` (by default the row's own load time)."""

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import tolerance_text
 from tidemark.schemas import MONEY, MONEY_2, RATIO, TOLERANCE
@@ -49,12 +50,16 @@ def _d(x) -> Column:
 def change_measures(was: Column, now: Column) -> dict[str, Column]:
     """Rounded values, signed difference, relative change and size from raw *was*/*now*.
 
-    Arithmetic is exact decimal with rounding half away from zero. Both sides are cast to
-    ``decimal(22,4)`` just before dividing so the quotient keeps 16 places and rounds once
-    in practice.  The ratio is 0 when *was* is exactly 0.
+    Arithmetic is exact decimal with rounding half away from zero.  The ratio is rounded once,
+    from whole numbers of ten-thousandths; it is 0 when *was* is exactly 0.
     """
     w, n = was.cast(MONEY), now.cast(MONEY)
-    ratio = F.when(w == 0, F.lit(Decimal("0"))).otherwise(F.round(n / w - 1, 4))
+    whole = T.DecimalType(22, 0)
+    base, gap = F.abs((w * 10000).cast(whole)), F.abs(((n - w) * 10000).cast(T.DecimalType(23, 0)))
+    # twice the quotient's numerator plus one half, over twice its denominator
+    over, under = gap * 20000 + base, F.when(base != 0, base * 2)
+    size = ((over - over % under) / under).cast(T.DecimalType(30, 0)) * F.lit(Decimal("0.0001"))
+    ratio = F.when(w == 0, F.lit(Decimal("0"))).otherwise(F.when((n < w) == (w > 0), -size).otherwise(size))
     return {
         "trg_wasvalue": F.round(w, 2).cast(MONEY_2),
         "trg_nowvalue": F.round(n, 2).cast(MONEY_2),

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.supervision import Histories, Tables
 from tidemark.session import materialize, new_workspace
+from tidemark.sources import fs
 
-_PREPARED: dict[tuple[str, str], dict[str, str]] = {}
+_PREPARED: dict[tuple[str, str, str], dict[str, str]] = {}
+SOURCES = ("company", "licenses", "curators", "form_lines", "categorization")
 
 
 def prepared(spark: SparkSession, folder: str) -> tuple[Tables, Histories]:
     """Inputs of ``folder`` and their histories over all loads.
 
-    The histories are derived once per application and folder and kept as Parquet in the
-    shared folder, so every job that joins facts to them reads short, sized tables.
+    The histories are derived once per application and state of the source files, and kept as
+    Parquet in the shared folder, so every job that joins facts to them reads short, sized
+    tables; when a new load arrives, they are derived anew.
     """
     t = Tables.read(spark, folder)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    state = "".join(fs.fingerprint(spark, f"{folder}/{name}.parquet") for name in SOURCES)
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), state)
     paths = _PREPARED.get(key)
     if paths is None:
         base = new_workspace(spark, "histories")
@@ -50,14 +54,8 @@ def latest_load(df: DataFrame, col: str = "update_date") -> DataFrame:
     return df.where(F.col(col) == df.agg(F.max(col)).scalar())
 
 
-MAX_LOADS = 100000
-
-
 def load_times_of(df: DataFrame, col: str = "update_date") -> list:
-    """Distinct load times of a snapshot table, ascending.  Loads are a control list (one
-    per month), so collecting it is bounded; a table with more loads than ``MAX_LOADS`` is
-    rejected rather than pulled to the driver."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).limit(MAX_LOADS + 1).collect()
-    if len(rows) > MAX_LOADS:
-        raise ValueError("too many loads")
+    """Distinct load times of a snapshot table, ascending.  Loads are a control list
+    that grows by one per run."""
+    rows = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(col).collect()
     return [r[0] for r in rows]

@@ -258,7 +258,7 @@ def sorted_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trigger_counts_by_department(spark: SparkSession, folder: str) -> DataFrame:
-    """Report rows and fired triggers per department, routing, metric and month."""
+    """Report rows and fired alerts per department, routing, metric and month."""
     r = report_over_everything(spark, folder)
     return r.groupBy("department", "trg_dep", "trg_name", "dates").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("trig")).cast("bigint").alias("n_fired")
@@ -276,7 +276,7 @@ def approx_change_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
 
 
 def threshold_what_if(spark: SparkSession, folder: str, bound: Decimal = Decimal(350), p: Decimal = Decimal("0.28")) -> DataFrame:
-    """Own-funds triggers whose label or outcome would change if the band above ``bound``
+    """Own-funds alerts whose label or outcome would change if the band above ``bound``
     million had tolerance ``p`` (the correction of the unreachable band)."""
     t, h = prepared(spark, folder)
     corrected = DEFAULT.with_rules(r.with_band(bound, p) if r.name == OWN_FUNDS else r for r in DEFAULT.rules)

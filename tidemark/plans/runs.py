@@ -26,12 +26,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import end_ts, ts_lit
+from tidemark.functions import end_ts, now, ts_lit
 from tidemark.operators import history as H
 from tidemark.plans import supervision as S
 from tidemark.plans.config import DEFAULT, SupervisionConfig
 from tidemark.plans.inputs import prepared
-from tidemark.schemas import DIMENSIONS, REPORT_COLUMNS, TRIGGERS_V, Versioned
+from tidemark.schemas import DIMENSIONS, REPORT_COLUMNS, REPORT_HISTORY_V, Versioned
 from tidemark.session import materialize, new_workspace
 from tidemark.sources import fs
 
@@ -39,14 +39,17 @@ SCHEMA_NAME = "TIDEMARK"
 FIRST_RUN = datetime(2022, 12, 31)
 LAST_LOAD = datetime(2024, 12, 1)
 PUBLISHED_AT = datetime(2024, 6, 15)
-HISTORY_TABLES = (*DIMENSIONS, TRIGGERS_V)
-MAX_LOADS = 100000
+HISTORY_TABLES = (*DIMENSIONS, REPORT_HISTORY_V)
 
 
 class RunStopped(RuntimeError):
     """Raised by a run asked to stop after a given step (used to exercise restarts)."""
 
 
+class LoadNotUsable(ValueError):
+    """Raised before anything is written when a run's load is missing or already passed."""
+
+
 class StoreExists(RuntimeError):
     """Raised when a first run finds an existing store."""
 
@@ -150,23 +153,21 @@ def _latest_changes(histories: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _report_rows(report: DataFrame) -> DataFrame:
-    return report.select(*REPORT_COLUMNS)
-
-
 # ---------------------------------------------------------------------------------------
 # Jobs on a store
 # ---------------------------------------------------------------------------------------
 
 
-def bootstrap(spark: SparkSession, t: S.Tables, root: str, run_time: datetime = FIRST_RUN, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
-    """First run: seed the four dimension histories from the first load, build the category
+def bootstrap(spark: SparkSession, t: S.Tables, root: str, run_time: datetime | None = None, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
+    """First run at ``run_time``, or now: create empty histories from the snapshots' schemas,
+    seed the four dimension histories from the first load, build the category
     intervals, compute the first report over facts received before ``run_time``, seed the
     report history and register one watermark per versioned table.  Refuses an existing
     store."""
     store = Store(spark, root)
     if fs.exists(spark, store.pointer):
         raise StoreExists(f"a store already exists at {root}")
+    run_time = run_time or now()
     state = store.new_state(run_time)
     sp = store.state_path(state)
     segments: dict[str, list[str]] = {}
@@ -175,16 +176,18 @@ def bootstrap(spark: SparkSession, t: S.Tables, root: str, run_time: datetime =
         snaps = getattr(t, spec.table)
         first = snaps.where(F.col(spec.load_col) == snaps.agg(F.min(spec.load_col)).scalar())
         materialize(H.quarantined_rows(first, spec), f"{sp}/quarantine/{spec.table}")
-        segments[spec.table] = _write_history(store, state, spec, H.initial_history(first, spec), run_time, [])
+        segments[spec.table] = _write_history(
+            store, state, spec, H.empty_history(snaps, spec).unionByName(H.initial_history(first, spec)), run_time, []
+        )
         hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
     intervals = materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
     h = S.Histories(hist["company"], hist["licenses"], hist["curators"], hist["form_lines"], intervals)
     report = materialize(
         S.trigger_report(t, h, run_time, S.Schedule((run_time,), (S.END,)), cfg), f"{sp}/report"
     )
-    materialize(H.quarantined_rows(report, TRIGGERS_V), f"{sp}/quarantine/{TRIGGERS_V.table}")
-    segments[TRIGGERS_V.table] = _write_history(
-        store, state, TRIGGERS_V, H.initial_history(report, TRIGGERS_V, run_time), run_time, []
+    materialize(H.quarantined_rows(report, REPORT_HISTORY_V), f"{sp}/quarantine/{REPORT_HISTORY_V.table}")
+    segments[REPORT_HISTORY_V.table] = _write_history(
+        store, state, REPORT_HISTORY_V, H.initial_history(report, REPORT_HISTORY_V, run_time), run_time, []
     )
     marks = register_watermarks(None, spark, [s.watermark_name for s in HISTORY_TABLES], run_time)
     materialize(marks, f"{sp}/watermarks")
@@ -196,11 +199,12 @@ def run_month(
     spark: SparkSession,
     t: S.Tables,
     root: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     cfg: SupervisionConfig = DEFAULT,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """Monthly run at ``as_of`` (the update time of one load): apply that load to the four
+    """Monthly run at ``as_of``, the update time of one load (by default the latest one that
+    isn't later than now): apply that load to the four
     dimension histories, rebuild the category intervals, recompute the whole report over
     facts received before ``as_of``, version it into the report history, advance the
     watermarks, then publish everything at once.  Returns the run's report.
@@ -212,9 +216,16 @@ def run_month(
     prev = store.manifest()
     if prev is None:
         raise RuntimeError("no published state; run the first run before monthly runs")
-    if datetime.fromisoformat(prev["as_of"]) >= as_of:
+    as_of = as_of or max((x for x in load_times(t) if x <= now()), default=now())
+    published = datetime.fromisoformat(prev["as_of"])
+    if as_of == published:
         # Already applied: a repeated run changes nothing.
         return store.table(prev, "report")
+    if as_of < published:
+        raise LoadNotUsable(f"the store is already at {published}, later than {as_of}")
+    for spec in DIMENSIONS:
+        if getattr(t, spec.table).where(F.col(spec.load_col) == ts_lit(as_of)).isEmpty():
+            raise LoadNotUsable(f"{spec.table} has no load of {as_of}")
 
     def checkpoint(step: str) -> None:
         if stop_after == step:
@@ -235,13 +246,13 @@ def run_month(
     intervals = materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
     checkpoint("intervals")
     h = S.Histories(hist["company"], hist["licenses"], hist["curators"], hist["form_lines"], intervals)
-    report = materialize(S.trigger_report(t, h, as_of, S.Schedule.single(as_of)), f"{sp}/report")
+    report = materialize(S.trigger_report(t, h, as_of, S.Schedule.single(as_of), cfg), f"{sp}/report")
     checkpoint("report")
-    materialize(H.quarantined_rows(report, TRIGGERS_V), f"{sp}/quarantine/{TRIGGERS_V.table}")
-    prev_open = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{TRIGGERS_V.table}")
-    applied = H.apply_snapshot(prev_open, report, TRIGGERS_V, as_of)
-    segments[TRIGGERS_V.table] = _write_history(store, state, TRIGGERS_V, applied, as_of, prev["segments"][TRIGGERS_V.table])
-    hist[TRIGGERS_V.table] = store.history({"state": state, "segments": segments}, TRIGGERS_V.table)
+    materialize(H.quarantined_rows(report, REPORT_HISTORY_V), f"{sp}/quarantine/{REPORT_HISTORY_V.table}")
+    prev_open = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{REPORT_HISTORY_V.table}")
+    applied = H.apply_snapshot(prev_open, report, REPORT_HISTORY_V, as_of)
+    segments[REPORT_HISTORY_V.table] = _write_history(store, state, REPORT_HISTORY_V, applied, as_of, prev["segments"][REPORT_HISTORY_V.table])
+    hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
     checkpoint("report_history")
     marks = advance_watermarks(store.table(prev, "watermarks"), _latest_changes(hist))
     materialize(marks, f"{sp}/watermarks")
@@ -262,9 +273,7 @@ def load_times(t: S.Tables) -> list[datetime]:
     for spec in DIMENSIONS:
         one = getattr(t, spec.table).select(F.col(spec.load_col).alias("_load"))
         loads = one if loads is None else loads.unionByName(one)
-    rows = loads.where(F.col("_load").isNotNull()).distinct().orderBy("_load").limit(MAX_LOADS + 1).collect()
-    if len(rows) > MAX_LOADS:
-        raise ValueError("too many loads for one schedule")
+    rows = loads.where(F.col("_load").isNotNull()).distinct().orderBy("_load").collect()
     return [r[0] for r in rows]
 
 
@@ -285,7 +294,7 @@ def report_history_from_runs(spark: SparkSession, reports: DataFrame, schedule:
     """The report history after all runs of ``schedule``, derived in one pass; a run with an
     empty report still counts as a load."""
     loads = schedule.runs_frame(spark).select(F.col("_run").alias("_load"))
-    return H.build_history(reports, TRIGGERS_V, loads=loads)
+    return H.build_history(reports, REPORT_HISTORY_V, loads=loads)
 
 
 def seed_store(spark: SparkSession, t: S.Tables, h: S.Histories, root: str, upto: datetime, cfg: SupervisionConfig = DEFAULT) -> dict:
@@ -307,10 +316,10 @@ def seed_store(spark: SparkSession, t: S.Tables, h: S.Histories, root: str, upto
     materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
     reports = materialize(report_backfill(t, h, schedule, cfg), f"{sp}/_backfill")
     materialize(reports.where(F.col("update_date") == ts_lit(last_run)), f"{sp}/report")
-    segments[TRIGGERS_V.table] = _write_history(
-        store, state, TRIGGERS_V, report_history_from_runs(spark, reports, schedule), last_run, []
+    segments[REPORT_HISTORY_V.table] = _write_history(
+        store, state, REPORT_HISTORY_V, report_history_from_runs(spark, reports, schedule), last_run, []
     )
-    hist[TRIGGERS_V.table] = store.history({"state": state, "segments": segments}, TRIGGERS_V.table)
+    hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
     first = register_watermarks(None, spark, [s.watermark_name for s in HISTORY_TABLES], schedule.run_times[0])
     materialize(advance_watermarks(first, _latest_changes(hist)), f"{sp}/watermarks")
     manifest = {"state": state, "as_of": last_run.isoformat(), "segments": segments}
@@ -369,7 +378,7 @@ def monthly_run_restart(spark: SparkSession, folder: str, as_of: datetime = LAST
     run_month(spark, t, root, as_of)
     run_month(spark, t, root, as_of)
     store = Store(spark, root)
-    return store.history(store.manifest(), TRIGGERS_V.table)
+    return store.history(store.manifest(), REPORT_HISTORY_V.table)
 
 
 def watermark_advance(spark: SparkSession, folder: str, as_of: datetime = LAST_LOAD) -> DataFrame:
@@ -392,7 +401,7 @@ def trigger_history(spark: SparkSession, folder: str) -> DataFrame:
     schedule = run_schedule(t)
     base = new_workspace(spark, "trigger-history")
     reports = materialize(report_backfill(t, h, schedule), f"{base}/reports")
-    materialize(H.quarantined_rows(reports, TRIGGERS_V), f"{base}/quarantine")
+    materialize(H.quarantined_rows(reports, REPORT_HISTORY_V), f"{base}/quarantine")
     return materialize(report_history_from_runs(spark, reports, schedule), f"{base}/history")
 
 

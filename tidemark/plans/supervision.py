@@ -45,7 +45,6 @@ from tidemark.schemas import (
 
 RUN = "_run"
 
-MAX_RUNS = 10000
 
 
 # ---------------------------------------------------------------------------------------
@@ -124,8 +123,6 @@ class Schedule:
             raise ValueError("a schedule needs one load time per run")
         if list(self.run_times) != sorted(self.run_times):
             raise ValueError("run times must ascend")
-        if len(self.run_times) > MAX_RUNS:
-            raise ValueError("too many runs in one schedule")
 
     @classmethod
     def everything(cls) -> Schedule:

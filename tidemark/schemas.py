@@ -86,8 +86,8 @@ COMPANY_V = Versioned("company", "id", ("inn", "name", "address", "type"))
 LICENSES_V = Versioned("licenses", "lic_id", ("id", "lic_type"))
 CURATORS_V = Versioned("curators", "inn", ("curator", "department", "other_dep"))
 FORM_LINES_V = Versioned("form_lines", "line_id", ("line_name",))
-TRIGGERS_V = Versioned(
-    "triggers",
+REPORT_HISTORY_V = Versioned(
+    "report_history",
     "trg_num",
     tuple(c for c in REPORT_COLUMNS if c not in ("trg_num", "update_date")),
 )

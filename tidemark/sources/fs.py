@@ -48,20 +48,20 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        # Hadoop's rename does not replace; FileContext-style overwrite rename is used where
-        # available, else delete-then-rename of this small pointer file.
-        try:
-            fc = spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-                p.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
-            )
-            opts = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Options.Rename, 1)
-            opts[0] = spark.sparkContext._jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-            fc.rename(tmp, p, opts)
-            return
-        except Exception:
-            fs.delete(p, False)
-    fs.rename(tmp, p)
+    # one step that replaces the target; where the file system has none, this fails and the
+    # old content stays
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(p.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, p, options)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at ``path``: equal as long as nothing changes."""
+    fs, p = _fs(spark, path)
+    files = fs.listStatus(p) if fs.exists(p) else []
+    return ";".join(sorted(f"{f.getPath().getName()},{f.getLen()},{f.getModificationTime()}" for f in files))
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
@@ -78,10 +78,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))

@@ -24,8 +24,10 @@ from tidemark.sources import fs
 class StagingArea:
     """A replace-on-write location for one snapshot table."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, kept: int = 2):
+        """``kept``: how many replaced versions stay for readers that began before a swap."""
         self.spark = spark
+        self.kept = kept
         self.root = root
         self._written: list[str] = []
 
@@ -37,11 +39,12 @@ class StagingArea:
         """Make ``rows`` the staging contents atomically."""
         version = f"v-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{version}")
-        previous = fs.read_text(self.spark, self.pointer)
         fs.write_text_atomic(self.spark, self.pointer, version)
         self._written.append(version)
-        if previous and previous.strip() in self._written[:-1]:
-            fs.delete_own(self.spark, f"{self.root}/{previous.strip()}")
+        # the version before stays for those who are reading it
+        for old in self._written[: -1 - self.kept]:
+            fs.delete_own(self.spark, f"{self.root}/{old}")
+        self._written = self._written[-1 - self.kept :]
 
     def read(self) -> DataFrame:
         version = fs.read_text(self.spark, self.pointer)
