@@ -161,7 +161,7 @@ class Searcher:
                     own, first = np.unique(passages.terms[order], return_index=True)
                     total[own] += np.add.reduceat(rows[order], first, axis=0)
             used = np.flatnonzero(total.any(axis=1))
-            yield pd.DataFrame({"term": used, "row": list(total[used])})
+            yield pd.DataFrame({"term": used, "row": pd.Series(list(total[used]), dtype=object)})
 
         sums = texts.mapInPandas(multiply, "term int, row array<double>").groupBy("term")
         product = np.zeros_like(weighted)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\n| *[^ \n]+| +")
 END = -1
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
-MOST_EDGES = 5_000_000  # a worker's lattices; beyond it, it begins anew
+MOST_EDGES = 4_000_000  # a worker's lattices; beyond it, it begins anew
 MOST_WORDS = 150_000  # worked on at a time, unless one text has more
 SAMPLES = "sample int, ids array<int>, log_chance double, inclusion double, lossless boolean"
 
