@@ -183,7 +183,7 @@ class Searcher:
         """By text, the items found: item id, cosine and share of its words."""
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
         passages = Passages.of(texts, self.terms)
-        words: tuple[int, list[str]] = (-1, [])
+        words: tuple[int, list[str], set[str]] = (-1, [], set())
         for at in range(0, len(passages.starts), 8192):
             end = min(at + 8192, len(passages.starts))
             last = passages.starts[end] if end < len(passages.starts) else len(passages.terms)
@@ -195,7 +195,10 @@ class Searcher:
                 if item.item_id in found[text]:
                     continue
                 if words[0] != text:
-                    words = (text, words_of(texts.iloc[text]))
+                    own = words_of(texts.iloc[text])
+                    words = (text, own, set(own))
+                if sum(map(words[2].__contains__, item.words)) < self.min_overlap * len(item.words):
+                    continue  # not even the whole text has them
                 first, around = int(part.step[p]) * STEP, len(item.words)
                 near = words[1][max(0, first - around) : first + 2 * STEP + around]
                 if sum(map(set(near).__contains__, item.words)) < self.min_overlap * len(item.words):
