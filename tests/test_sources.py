@@ -129,6 +129,23 @@ def test_jdbc_round_trip(spark):
     assert Counter(tuple(r) for r in back.collect()) == Counter(rows)
 
 
+def test_jdbc_ranges_hold_equal_shares_beside_far_keys(spark):
+    ids = spark.range(4000).select(F.when(F.col("id") % 100 == 0, F.col("id") + 10**12).otherwise(F.col("id")).alias("id"))
+    url = "jdbc:derby:memory:tidemark_ranges;create=true"
+    jdbc.write_table(ids, url, "T", jdbc.EMBEDDED_DRIVER)
+    back = jdbc.read_table(spark, url, "T", jdbc.EMBEDDED_DRIVER, "id", 8)
+    sizes = [r[1] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and len(sizes) == 8 and max(sizes) <= 2 * 4000 / 8
+
+
+def test_staging_keeps_what_a_reader_has_opened(spark, scratch):
+    area = StagingArea(spark, scratch)
+    area.replace(spark.range(5))
+    opened = area.read()
+    area.replace(spark.range(3))
+    assert opened.count() == 5 and area.read().count() == 3
+
+
 def test_staging_replaces_whole_contents(spark, scratch):
     area = StagingArea(spark, scratch)
     area.replace(spark.range(5))
