@@ -460,6 +460,7 @@ def report_run_diff(spark: SparkSession, folder: str, earlier: datetime = dateti
     """Compare the reports of two consecutive runs."""
     t, h = prepared(spark, folder)
     reports = report_backfill(t, h, S.Schedule((earlier, later), (earlier, later)))
+    reports = materialize(reports, f"{new_workspace(spark, 'run-diff')}/reports")
     return run_diff(
         reports.where(F.col("update_date") == ts_lit(earlier)), reports.where(F.col("update_date") == ts_lit(later))
     )

@@ -279,10 +279,11 @@ def _capital_series(
     if schedule.size > 1:
         # Before rows are repeated for every run that sees them, drop those that no run
         # can keep: not an original filing, never an own-funds line, never a licensed or
-        # known firm.  Each test is an equi semi join against a small key set.
-        rows = rows.join(originals, "form_id", "left_semi")
+        # known firm.  Each test is an equi semi join against a small key set; the line
+        # comes first, since it keeps the fewest rows.
         if line_filter:
             rows = rows.join(lines.where(F.col("is_deleted") == 0).select("line_id").distinct(), "line_id", "left_semi")
+        rows = rows.join(originals, "form_id", "left_semi")
         licensed = h.licenses.where((F.col("is_deleted") == 0) & F.col("lic_type").isin(*cfg.capital_licences))
         rows = rows.join(licensed.select("id").distinct(), "id", "left_semi")
         rows = rows.join(h.company.where(F.col("is_deleted") == 0).select("id").distinct(), "id", "left_semi")
