@@ -28,6 +28,7 @@ def prose(seed: int, n: int = 60) -> str:
 @pytest.fixture(scope="module")
 def docs(spark):
     texts = [prose(i) for i in range(40)] + [None, "", " \n ", "one", prose(3), prose(3) + " more", prose(99, 30_000), "é漢☃ <|im_end|> ▁x"]
+    texts += ["don't A's a.'s <|endoftext|> x<|endoftext|>.", "e\u0301a ÀÉ\u0301 ÿŸ", "İ ΑΣ. ß ẞ Ã¤ ä, _a_ a_b `x` ~~ [x]  \t\tb"]
     rows = [(i, t, 0, 0, 0, "x") for i, t in enumerate(texts)] + [(5, prose(5), 0, 0, 0, "x"), (None, prose(7), 0, 0, 0, "x")]
     return spark.createDataFrame(rows, SCHEMA).cache()
 

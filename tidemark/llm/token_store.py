@@ -13,6 +13,7 @@ fingerprint of the key, which tells foreign keys, and shard, offset and length.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,6 +29,9 @@ from tidemark.session import materialize, new_workspace
 
 #: Words whose ids an encoder remembers at a time.
 REMEMBERED_WORDS = 400_000
+#: Letters and then ASCII marks, but for the apostrophe, which begins an ending such as 's,
+#: and the bracket that opens special tokens.
+PLAIN_WORD = re.compile(r"""([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)""")
 RECORDS = "doc_id long, copy int, shard int, file string, offset long, n_tokens long"
 PLACES = "doc_id long, copy int, shard int, offset long, n_tokens long"
 KEYS_PER_PART = 250_000
@@ -35,7 +39,10 @@ KEYS_PER_PART = 250_000
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins what blanks or line ends part, so the
-    ids of a text are those of its words in a row.  Each word is encoded once and remembered."""
+    ids of a text are those of its words in a row.  Each word is encoded once and remembered.
+
+    If the tokenizer also parts letters from marks, most words are a run of letters and a few
+    marks.  Runs go straight to the tokenizer's model, letter by letter in its own alphabet."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -44,10 +51,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+        self.alphabet = self._alphabet()
         #: A special token's text and id: it parts words that are encoded in one go.
         self.mark, self.mark_id = next(((x.content, i) for i, x in self.tokenizer.get_added_tokens_decoder().items() if x.special), (None, -1))
 
+    def _alphabet(self) -> dict[int, str]:
+        """What the model sees of each letter; empty if it can't be told letter by letter."""
+        normalizer, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or parts is None:
+            return {}
+        seen = lambda text: [x for x, _ in parts.pre_tokenize_str(normalizer.normalize_str(text))]
+        letters = [chr(c) for c in range(256) if PLAIN_WORD.fullmatch(chr(c))]
+        found = {ord(c): "".join(seen(c)) for c in letters}
+        whole = "".join(letters)
+        return found if seen(f"{whole}.,") == [whole.translate(found), ".,"] else {}
+
+    def _encode_plain(self, words: list[str]) -> list[str]:
+        """Encodes the words that are letters and marks, and returns the others."""
+        others = []
+        for word in words:
+            if not (found := PLAIN_WORD.fullmatch(word)):
+                others.append(word)
+                continue
+            letters, marks = found.groups()
+            letters = letters.translate(self.alphabet)
+            if (ids := self.runs.get(letters)) is None:
+                ids = self.runs[letters] = np.array([x.id for x in self.tokenizer.model.tokenize(letters)], self.dtype).tobytes()
+            if marks and marks not in self.known:
+                self.known[marks] = np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, self.dtype).tobytes()
+            self.known[word] = ids + self.known[marks] if marks else ids
+        return others
+
     def _encode_new(self, words: list[str]) -> None:
+        if self.alphabet:
+            words = self._encode_plain(words)
         single = words if self.mark is None else [w for w in words if "<" in w]
         found = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
         self.known.update(zip(single, (np.array(e.ids, self.dtype).tobytes() for e in found), strict=True))
@@ -62,10 +100,10 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
+        new = list(set(words).difference(self.known))
         if new:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known = {}
+                self.known, self.runs = {}, {}
                 new = list(set(words))
             self._encode_new(new)
         return b"".join(map(self.known.__getitem__, words))
