@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -69,21 +70,24 @@ class Passages:
     step: np.ndarray
     starts: np.ndarray  # of each passage within terms
     terms: np.ndarray
+    held: list[np.ndarray]  # by text, all terms in it
 
     @classmethod
     def of(cls, texts: pd.Series, terms: dict[str, int]) -> Passages:
-        found, places, base, firsts = [], [], 0, []
+        found, places, base, firsts, held = [], [], 0, [], []
         for text in texts:
             words = words_of(text)
             firsts.append(base)
-            at = [i for i, w in enumerate(words) if w in terms]
+            own = np.fromiter(map(terms.get, words, repeat(-1)), np.int64, len(words))
+            at = np.flatnonzero(own >= 0)
+            held.append(np.unique(own[at]))
             if len(at) >= LEAST_TERMS:
-                places.append(np.array(at) // STEP + base + 1)
-                found.append([terms[words[i]] for i in at])
+                places.append(at // STEP + base + 1)
+                found.append(own[at])
             base += len(words) // STEP + 2  # no passage reaches into the next text
         if not found:
             none = np.empty(0, np.int64)
-            return cls(none, none, none, none)
+            return cls(none, none, none, none, held)
         step, term = np.concatenate(places), np.concatenate(found)
         keys = np.unique(np.concatenate([step, step - 1]) * len(terms) + np.concatenate([term, term]))
         passage, term = keys // len(terms), keys % len(terms)
@@ -93,10 +97,16 @@ class Passages:
         kept = np.repeat(enough, sizes)
         starts, sizes = starts[enough], sizes[enough]
         text = np.searchsorted(firsts, passage[starts], side="right") - 1
-        return cls(text, passage[starts] - np.array(firsts)[text] - 1, np.cumsum(sizes) - sizes, term[kept])
+        return cls(text, passage[starts] - np.array(firsts)[text] - 1, np.cumsum(sizes) - sizes, term[kept], held)
 
     def project(self, basis: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(basis[self.terms], self.starts, axis=0)
+        """The sum of each passage's rows of ``basis``: first terms of all, then second ones."""
+        sizes = np.diff(self.starts, append=len(self.terms))
+        total, open_ = basis[self.terms[self.starts]], np.arange(len(sizes))
+        for k in range(1, int(sizes.max(initial=0))):
+            open_ = open_[sizes[open_] > k]
+            total[open_] += basis[self.terms[self.starts[open_] + k]]
+        return total
 
 
 def choose_terms(items: list[Item], documents: int, counts: dict[str, int], common: float = 0.02, least: int = 8) -> tuple[list[str], np.ndarray]:
@@ -110,6 +120,15 @@ def choose_terms(items: list[Item], documents: int, counts: dict[str, int], comm
     return list(chosen), np.maximum(weights, 0.01)
 
 
+def term_repeats(items: list[Item], terms: dict[str, int]) -> np.ndarray:
+    repeats = np.zeros((len(terms), len(items)), np.uint16)
+    for i, item in enumerate(items):
+        for word, n in Counter(item.words).items():
+            if word in terms:
+                repeats[terms[word], i] = min(n, 65535)
+    return repeats
+
+
 def latent_space(product: np.ndarray, directions: np.ndarray, rank: int) -> np.ndarray:
     """The leading right singular vectors of a matrix A, from A'A times random directions."""
     shift = 1e-8 * max(np.linalg.norm(product), 1e-8)
@@ -129,6 +148,7 @@ class Searcher:
     terms: dict[str, int]
     basis: np.ndarray  # weighted terms by latent directions
     queries: np.ndarray  # items there, of length 1
+    repeats: np.ndarray  # terms by items: how often each item says each term
     min_cosine: float
     min_overlap: float
 
@@ -177,22 +197,28 @@ class Searcher:
         missing = queries - queries @ space @ space.T
         left, size, right = np.linalg.svd(missing, full_matrices=False)
         space = np.hstack([space, right[size > 1e-6].T])
-        return cls(items, terms, (space * weights[:, None]).astype(np.float32), (queries @ space).astype(np.float32), min_cosine, min_overlap)
+        return cls(items, terms, (space * weights[:, None]).astype(np.float32), (queries @ space).astype(np.float32), term_repeats(items, terms), min_cosine, min_overlap)
 
     def find(self, texts: pd.Series) -> list[dict[int, tuple[float, float]]]:
         """By text, the items found: item id, cosine and share of its words."""
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
         passages = Passages.of(texts, self.terms)
         words: tuple[int, list[str], set[str]] = (-1, [], set())
+        sizes = np.array([len(x.words) for x in self.items])
+        others = sizes - self.repeats.sum(axis=0, dtype=np.int64)  # words that aren't terms
+        judged, possible = -1, np.zeros(len(self.items), bool)
         for at in range(0, len(passages.starts), 8192):
             end = min(at + 8192, len(passages.starts))
             last = passages.starts[end] if end < len(passages.starts) else len(passages.terms)
-            part = Passages(passages.text[at:end], passages.step[at:end], passages.starts[at:end] - passages.starts[at], passages.terms[passages.starts[at] : last])
+            part = Passages(passages.text[at:end], passages.step[at:end], passages.starts[at:end] - passages.starts[at], passages.terms[passages.starts[at] : last], passages.held)
             latent = part.project(self.basis)
             cosines = latent @ self.queries.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
             for p, q in zip(*np.nonzero(cosines >= self.min_cosine), strict=True):
                 text, item = int(part.text[p]), self.items[q]
-                if item.item_id in found[text]:
+                if judged != text:  # the text's terms rule most items out without its words
+                    held = self.repeats[passages.held[text]].sum(axis=0, dtype=np.int64)
+                    judged, possible = text, others + held >= self.min_overlap * sizes
+                if not possible[q] or item.item_id in found[text]:
                     continue
                 if words[0] != text:
                     own = words_of(texts.iloc[text])
