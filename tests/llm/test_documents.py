@@ -153,6 +153,19 @@ def test_toxicity_finds_held_out_rows(spark, docs, none):
         assert len(scores) == odd.count() and all(0 <= r[0] <= 1 for r in scores)
 
 
+def test_every_label_counts_and_word_lists_decide_without(spark):
+    rows = [(i, prose(i, 30) + (" zorgified" if i % 100 == 0 else ""), int(i % 100 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = table.select("doc_id", "toxic").where("doc_id < 1000")  # ten toxic ones, of which a sample of all rows has one or two
+    scored = toxicity.score_toxicity(table.drop("toxic"), labels, F.lit(True), sample_rows=400).join(table.select("doc_id", "toxic"), "doc_id")
+    means = dict(tuple(r) for r in scored.where("doc_id >= 1000").groupBy("toxic").avg("toxicity").select("toxic", "avg(toxicity)").collect())
+    assert means[1] > means[0] + 0.3
+    # insults made up for the test
+    insulting = [(i, prose(i, 30) + (" you are an idiot, pathetic scum!!" if i % 10 == 0 else "")) for i in range(500)]
+    scored = toxicity.score_toxicity(spark.createDataFrame(insulting, "doc_id long, text string"), labels.limit(0), F.lit(True)).collect()
+    assert min(r["toxicity"] for r in scored if r["doc_id"] % 10 == 0) > max(r["toxicity"] for r in scored if r["doc_id"] % 10)
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence("a b c d e".split(), "x a c y e b".split()) == 3
     assert decontamination.common_subsequence([], ["a"]) == 0

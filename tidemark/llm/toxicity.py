@@ -3,10 +3,12 @@
 Many cheap voters look at every text: word lists, lists of word beginnings that labelled rows
 show to be telling, and patterns of writing.  A label model works out from how often the
 voters agree, over all documents, how accurate each one is and which of them merely echo each
-other.  Its posterior labels then train a linear classifier, which scores every document.
+other.  Its posterior labels then train a linear classifier, which scores every document by its
+telling word beginnings and by the word lists and patterns that fit it.
 
-Labels are used to find telling word beginnings, and as one more voter on the rows that have
-them.  The classifier's rows are a bounded sample; votes are counted over all documents.
+Labels are used to find telling word beginnings, over all labelled rows, and as one more voter
+on the rows that have them.  The classifier's rows are a bounded sample, of labelled rows as far
+as there are any; votes are counted over all documents.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ PATTERNS: dict[str, str] = {
     "exclaims": r"!{2,}",
     "shouts": r"\b[A-Z]{4,}\b(?:\W+[A-Z]{4,}\b){2}",
 }
+#: Words without which a pattern can't fit.
+NEEDED = {"names_the_reader": "you"}
+#: The classifier's names for word lists and patterns; the colon keeps them apart from words.
+CUES = [f"cue:{name}" for name in (*LEXICONS, *PATTERNS)]
 MINED_VOTERS = 12
 #: Word beginnings that a task counts before it passes the counts on.
 MOST_COUNTED = 200_000
@@ -48,42 +54,48 @@ def stems(text: str | None) -> set[str]:
     return {w[:4] for w in words} | {w[:6] for w in words}
 
 
+def _by_stem(words: tuple[str, ...]) -> dict[str, set[str]]:
+    out: dict[str, set[str]] = {}
+    for w in words:
+        out.setdefault(w[:6], set()).add(w)
+    return out
+
+
+_LEXICON_STEMS = [_by_stem(words) for words in LEXICONS.values()]
+_PATTERNS = [(NEEDED.get(name), re.compile(p)) for name, p in PATTERNS.items()]
+VOTERS = MINED_VOTERS + len(CUES)
+
+
+def cues(text: str, found: set[str]) -> list[int]:
+    """The numbers of the word lists and patterns that fit a text with these word beginnings."""
+    fit, words = [], None
+    for at, lexicon in enumerate(_LEXICON_STEMS):
+        if known := lexicon.keys() & found:  # only then is it worth looking at whole words
+            words = words or set(WORD.findall(text.lower()))
+            if any(not words.isdisjoint(lexicon[x]) for x in known):
+                fit.append(at)
+    for at, (needed, pattern) in enumerate(_PATTERNS, len(_LEXICON_STEMS)):
+        if (needed is None or needed in found) and pattern.search(text):
+            fit.append(at)
+    return fit
+
+
 @dataclass(frozen=True)
 class Voters:
     """Each voter says toxic or abstains."""
 
     mined: dict[str, int]  # word beginning -> voter
 
-    def __call__(self, text: str, found: set[str]) -> int:
-        """Votes as bits."""
+    def __call__(self, found: set[str], fit: list[int]) -> int:
+        """Votes as bits, from a text's word beginnings and cues."""
         votes = 0
         for x in self.mined.keys() & found:
             votes |= 1 << self.mined[x]
-        at = MINED_VOTERS
-        words = None
-        for lexicon in _LEXICON_STEMS:
-            if lexicon.keys() & found:  # only then is it worth looking at whole words
-                words = words or set(WORD.findall(text.lower()))
-                votes |= any(not words.isdisjoint(lexicon[x]) for x in lexicon.keys() & found) << at
-            at += 1
-        for pattern in _PATTERNS:
-            votes |= bool(pattern.search(text)) << at
-            at += 1
+        for at in fit:
+            votes |= 1 << MINED_VOTERS + at
         return votes
 
 
-def _by_stem(words: tuple[str, ...]) -> dict[str, set[str]]:
-    out: dict[str, set[str]] = {}
-    for w in words:
-        out.setdefault(w[:6], set()).add(w)
-    return out
-
-
-_LEXICON_STEMS = [_by_stem(words) for words in LEXICONS.values()]
-_PATTERNS = [re.compile(p) for p in PATTERNS.values()]
-VOTERS = MINED_VOTERS + len(LEXICONS) + len(PATTERNS)
-
-
 @dataclass(frozen=True)
 class LabelModel:
     """What votes say about a text: log odds without any vote, and what each vote adds."""
@@ -96,18 +108,19 @@ class LabelModel:
         """``together``: how many of ``n`` texts each pair of voters both call toxic; ``share``
         of all texts are toxic.  Of three voters that err independently, the covariances give
         the accuracy of each.  Pairs that agree more than their accuracies explain echo each
-        other: they are left out of such triples, and share their weight."""
+        other: they are left out of such triples, and share their weight.  A voter that has no
+        triple left keeps the accuracy found before."""
         share = min(max(share, 1e-3), 0.5)
         mean = np.diag(together) / max(n, 1)
         cov = together / max(n, 1) - np.outer(mean, mean)
         spread, m = share * (1 - share), len(mean)
         echoes = np.zeros((m, m), bool)
+        edge = np.zeros(m)
         for _ in range(2):
-            edge = np.zeros(m)
             for i in range(m):
                 free = [j for j in range(m) if j != i and cov[i, j] > 1e-9 and not echoes[i, j]]
                 found = [cov[i, j] * cov[i, k] / cov[j, k] for j, k in combinations(free, 2) if cov[j, k] > 1e-9 and not echoes[j, k]]
-                edge[i] = np.sqrt(np.median(found) / spread) if found else 0.0
+                edge[i] = np.sqrt(np.median(found) / spread) if found else edge[i]
             edge = np.minimum(edge, np.minimum(mean / share, 1.0))
             scale = np.sqrt(np.maximum(np.outer(np.diag(cov), np.diag(cov)), 1e-18))
             echoes = (cov - spread * np.outer(edge, edge)) / scale > echo
@@ -123,7 +136,7 @@ class LabelModel:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A linear classifier over word beginnings."""
+    """A linear classifier over word beginnings and cues."""
 
     bias: float
     weights: dict[str, float]
@@ -147,15 +160,16 @@ class Classifier:
         return cls(float(w[-1]), dict(zip(names, w[:-1].tolist(), strict=True)))
 
     def score(self, text: str | None) -> float:
-        found = self.weights.keys() & stems(text)
-        return float(_chance(np.array(self.bias + sum(self.weights[x] for x in sorted(found)))))
+        own = stems(text)
+        found = sorted(self.weights.keys() & own) + [CUES[k] for k in cues(text or "", own)]
+        return float(_chance(np.array(self.bias + sum(self.weights.get(x, 0.0) for x in found))))
 
 
 def _chance(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _telling_stems(sample: DataFrame, most: int = 4000) -> tuple[pd.DataFrame, float]:
+def _telling_stems(labelled: DataFrame, most: int = 4000) -> tuple[pd.DataFrame, float]:
     """The word beginnings that most clearly go with either label, and the toxic share."""
 
     def counted(n: Counter, bad: Counter) -> pd.DataFrame:
@@ -174,11 +188,11 @@ def _telling_stems(sample: DataFrame, most: int = 4000) -> tuple[pd.DataFrame, f
                     n, bad = Counter(), Counter()
             yield counted(n, bad)
 
-    n, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    n, bad = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n:
         return pd.DataFrame({"stem": [], "n": [], "bad": [], "z": []}), 0.05
     share = min(max(bad / n, 1e-3), 0.999)
-    counts = sample.select("text", "toxic").mapInPandas(count, "stem string, n long, bad long")
+    counts = labelled.select("text", "toxic").mapInPandas(count, "stem string, n long, bad long")
     counts = counts.groupBy("stem").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     z = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     told = counts.where("n >= 3").withColumn("z", z).where(F.abs("z") > 4).orderBy(F.desc(F.abs("z")), "stem").limit(most)
@@ -197,18 +211,24 @@ def score_toxicity(
 
     ``labels`` has the id column and ``toxic`` (0 or 1; rows with nulls are ignored, and an id
     with several labels counts as toxic if one says so).  ``usable`` says of ``docs`` which
-    rows may be learnt from; of these, about ``sample_rows`` chosen by a hash of the id train
-    the classifier.  Null and empty texts get the score of a text without telling words.
-    Without labels, only word lists and patterns vote.  A column ``toxicity`` is replaced."""
+    rows may be learnt from.  All of these that have labels tell which word beginnings matter;
+    about ``sample_rows``, chosen by a hash, train the classifier: labelled ones, and others
+    where these are too few.  Null and empty texts get the score of a text without telling
+    words.  Without labels, only word lists and patterns vote.  A column ``toxicity`` is replaced."""
     docs = docs.drop("toxicity")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     known = labels.where(F.col("toxic").isNotNull()).groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
-    # chosen by id and text, so that rows with one id aren't all taken together
-    chosen = F.pmod(F.xxhash64(id_column, text_column), F.lit(1_000_000)) < int(1e6 * min(1, sample_rows / max(rows.count(), 1)))
-    sample = docs.where(usable & chosen).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    sample = materialize(sample.join(known, "id", "left").select("text", "toxic"), f"{new_workspace(docs.sparkSession, 'toxicity')}/sample")
-    telling, share = _telling_stems(sample.where("toxic IS NOT NULL"))
-    names = list(telling["stem"])
+    usable_rows = docs.where(usable).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(known, "id", "left")
+    total, labelled = usable_rows.agg(F.count("*"), F.count("toxic")).first()
+    from_labelled = min(1, sample_rows / max(labelled, 1))
+    from_others = min(1, max(sample_rows - labelled, 0) / max(total - labelled, 1))
+    # drawn by id and text, so that rows with one id aren't all taken together
+    share_drawn = F.when(F.col("toxic").isNull(), from_others).otherwise(from_labelled)
+    drawn = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000_000)) < share_drawn * 1e9
+    learnt = usable_rows.withColumn("drawn", drawn).where("drawn OR toxic IS NOT NULL").select("text", "toxic", "drawn")
+    learnt = materialize(learnt, f"{new_workspace(docs.sparkSession, 'toxicity')}/learnt")
+    telling, share = _telling_stems(learnt.where("toxic IS NOT NULL"))
+    names = [*telling["stem"], *CUES]
     sure = telling[(telling["z"] > 0) & (telling["bad"] > 0.95 * telling["n"])]
     # beginnings of one word go to one voter, so that voters don't repeat each other
     order = {s: k for k, s in enumerate(dict.fromkeys(x[:4] for x in sure["stem"]))}
@@ -217,7 +237,7 @@ def score_toxicity(
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, together = 0, np.zeros((VOTERS, VOTERS), np.int64)
         for batch in batches:
-            votes = np.array([voters(t, stems(t)) for t in batch["text"]], np.int64)
+            votes = np.array([voters(own, cues(t, own)) for t in batch["text"] for own in [stems(t)]], np.int64)
             bits = (votes[:, None] >> np.arange(VOTERS)) & 1
             n, together = n + len(votes), together + bits.T @ bits
         yield pd.DataFrame({"n": [n], "together": [together.ravel()]})
@@ -232,11 +252,12 @@ def score_toxicity(
             votes, found = [], []
             for text in batch["text"]:
                 own = stems(text)
-                votes.append(voters(text, own))
-                found.append(sorted(number[x] for x in number.keys() & own))
+                fit = cues(text, own)
+                votes.append(voters(own, fit))
+                found.append(sorted(number[x] for x in number.keys() & own) + [number[CUES[k]] for k in fit])
             yield pd.DataFrame({"toxic": batch["toxic"], "votes": votes, "found": pd.Series(found, dtype=object)})
 
-    seen = sample.mapInPandas(features, "toxic double, votes long, found array<int>").toPandas()
+    seen = learnt.where("drawn").mapInPandas(features, "toxic double, votes long, found array<int>").toPandas()
     odds = model.log_odds(seen["votes"].to_numpy(np.int64)) + (seen["toxic"].fillna(0.5).to_numpy(float) - 0.5) * 12
     classifier = Classifier.fit(names, [np.asarray(x, int) for x in seen["found"]], _chance(odds))
 
