@@ -184,6 +184,18 @@ def test_leaks(spark, docs, none):
     assert decontamination.mark_leaks(planted, benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_a_changed_last_sentence_does_not_hide_a_leak(spark):
+    item = prose(1002, 40) + ". Zik zak."
+    docs = spark.createDataFrame([(1, f"{prose(5)} {prose(1002, 40)}. Zik other. {prose(6)}"), (2, f"{prose(5)} {prose(1002, 40)}"), (3, prose(7))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+
+    def found(items):
+        return {r["doc_id"] for r in decontamination.mark_leaks(docs, items).where(F.size("leaks") > 0).collect()}
+
+    assert found(benchmark) == found(benchmark.withColumn("answer", F.lit(None).cast("string"))) == {1, 2}
+    assert found(benchmark.withColumn("answer", F.lit("zik zak"))) == set()
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
 def test_segmentations_are_distinct_and_lossless(docs, none):
     file = os.path.join(TOKENIZERS, "piece_bpe_32k.model")

@@ -5,8 +5,8 @@ terms of the benchmark.  A randomised singular value decomposition of all passag
 distributed product with random directions, gives the latent space.  Benchmark items are
 folded in: what the space lacks of them is added to it, so that an item that few documents
 hold is found like any other.  Passages near an item there are candidates.  A candidate
-counts if most of the item's words are in the document in the same order, and most of its
-answer's words too.
+counts if most of the item's words are in the document in the same order, and, where the
+benchmark has answers, most of its answer's words too.
 
 A benchmark is a set of queries: it is held by every task, in blocks of items, while the
 documents stay where they are.
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 STEP = 32  # a passage has two steps, and half of it is also in the next
 LEAST_TERMS = 3
 WORD = re.compile(r"\w+")
-SENTENCE_END = re.compile(r"[.!?]\s+")
 LEAKS = "array<struct<item_id: long, cosine: double, overlap: double>>"
 
 
@@ -58,8 +57,8 @@ class Item:
 
     @classmethod
     def of(cls, item_id: int, text: str, answer: str | None = None) -> Item:
-        """Where the benchmark has no answer, an item's last sentence stands for it."""
-        return cls(item_id, words_of(text), words_of(answer or SENTENCE_END.split(text.strip())[-1]))
+        """An item without an answer is judged by its text alone."""
+        return cls(item_id, words_of(text), words_of(answer))
 
 
 @dataclass(frozen=True)
