@@ -23,8 +23,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates."""
-    # a scan of one table numbers its rows the same way each time; ids may repeat or be null
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    # ids may repeat or be null; numbers are written, as another scan may number rows otherwise
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), f"{new_workspace(spark, 'numbered')}/documents")
     groups = simhash.near_duplicates(numbered, id_column="_row", shingle_words=3, max_distance=2)
     kept = groups.select(F.col("component_id").alias("_row")).distinct()
     return numbered.join(kept, "_row", "left_semi").drop("_row")

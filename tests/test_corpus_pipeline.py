@@ -1,0 +1,27 @@
+"""Stages of the corpus pipeline, on texts made up here."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+from tidemark.llm import simhash
+from tidemark.session import materialize
+
+
+def test_near_duplicates_go_however_the_documents_are_split(spark, scratch, monkeypatch):
+    texts = [f"{word} stands alone in text {i} about {word}s and nothing else" for i, word in enumerate("ant bee cat dog eel fox gnu hen".split())]
+    rows = [(i, text) for i, text in enumerate(texts + texts[:4])]
+    docs = materialize(spark.createDataFrame(rows, "doc_id long, text string").repartition(6, "doc_id"), f"{scratch}/documents")
+    find, setting = simhash.near_duplicates, "spark.sql.files.minPartitionNum"
+
+    def find_then_split_otherwise(*args, **kwargs):
+        groups = materialize(find(*args, **kwargs), f"{scratch}/groups")
+        spark.conf.set(setting, 64)
+        return groups
+
+    monkeypatch.setattr(simhash, "near_duplicates", find_then_split_otherwise)
+    spark.conf.set(setting, 1)
+    try:
+        kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(r["text"] for r in kept) == sorted(texts)
