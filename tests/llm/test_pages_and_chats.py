@@ -24,6 +24,16 @@ def test_branches_alike_on_every_page_are_cut(spark):
     assert texts == {i: f"Story {i} is new {i * 7}" for i in range(20)} | {90: "", 91: "Read us daily"}
 
 
+def test_notices_beside_a_story_in_like_elements_are_cut(spark):
+    def page(i: int) -> str:
+        story = "".join(f"<p>Part {k} of story {i}</p>" for k in range(i % 3 + 1))
+        return f"<div><p>Read us daily</p></div><div>{story}</div><div><p>All rights reserved</p></div>"
+
+    pages = spark.createDataFrame([(i, "http://a.example/x", page(i)) for i in range(20)], "page_id long, url string, html string")
+    texts = {r["page_id"]: r["text"] for r in style_tree.extract_text(pages).collect()}
+    assert texts == {i: "\n".join(f"Part {k} of story {i}" for k in range(i % 3 + 1)) for i in range(20)}
+
+
 def test_url_verdicts(spark):
     rules = [url_filter.Rule.parse("allow", "org/"), url_filter.Rule.parse("block", "x.org/en/1"), url_filter.Rule.parse("block", "com/de/")]
     urls = {

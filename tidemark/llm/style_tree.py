@@ -4,7 +4,8 @@ The pages of a host are laid over each other: elements with the same path of nam
 classes become one node, which remembers how its children were laid out and what it said on
 each page.  A node that looks and reads alike on page after page tells nothing about any of
 them.  Its importance is the entropy of its layouts and of its contents, and branches of low
-importance are cut from every page of the host.
+importance are cut from every page of the host.  Below each node, every block of text is a
+leaf of its own, so that a notice is also found beside a story in elements of the same names.
 
 Elements that declare a role, by name or class, need no statistics: menus, footers, adverts,
 forms and the like are never part of the text, and where a page marks an article, the text is
@@ -74,10 +75,19 @@ class Page:
         marked = self.marked
         kept = (t for path, t, article in self.blocks if article or not marked)
         if noise:
-            kept = (t for path, t, article in self.blocks if (article or not marked) and not _inside(path, noise))
+            kept = (t for path, t, article in self.blocks if (article or not marked) and not _inside(_leaf(path, t), noise))
         return "\n".join(kept)
 
 
+def _checksum(*texts: str) -> int:
+    return zlib.crc32("\n".join(texts).encode("utf-8", "surrogatepass"))
+
+
+def _leaf(path: str, text: str) -> str:
+    """The path of a block of text; no element's name begins with #."""
+    return f"{path}/#{_checksum(text)}"
+
+
 def _inside(path: str, noise: frozenset[str]) -> bool:
     parts = path.split("/")
     return any("/".join(parts[:i]) in noise for i in range(1, len(parts) + 1))
@@ -145,13 +155,16 @@ def parse(source: str | None) -> Page:
     return page
 
 
-def observe(page: Page) -> list[tuple[str, int, int]]:
-    """For each node of a page that has text: path, and checksums of its layout and content."""
+def observe(page: Page) -> list[tuple[str, int, int, list[int]]]:
+    """For each node of a page that has text: path, and checksums of its layout, of its content
+    and of each block in it."""
     content: dict[str, list[str]] = {}
     for path, text, _ in page.blocks:
         content.setdefault(path, []).append(text)
-    check = lambda parts: zlib.crc32("\n".join(parts).encode("utf-8", "surrogatepass"))
-    return [(path, check(dict.fromkeys(page.layouts.get(path, []))), check(texts)) for path, texts in content.items()]
+    return [
+        (path, _checksum(*dict.fromkeys(page.layouts.get(path, []))), _checksum(*texts), sorted({_checksum(t) for t in texts}))
+        for path, texts in content.items()
+    ]
 
 
 def noisy_branches(nodes: pd.DataFrame, least_importance: float, decay: float = 0.9) -> list[str]:
@@ -175,8 +188,9 @@ def noisy_branches(nodes: pd.DataFrame, least_importance: float, decay: float =
 
 
 def host_noise(pages: DataFrame, least_importance: float = 0.2, least_pages: int = 8) -> DataFrame:
-    """``host`` and ``noise``, the paths of its low branches, for hosts that have any.
+    """``host`` and ``noise``, the paths of its low branches and leaves, for hosts that have any.
 
+    A leaf's importance falls from 1, if one page says it, to 0, if all pages with its node do.
     Pages with equal text count once, so copies of an article don't make it look like a menu.
     ``pages`` has ``host`` and ``html``."""
 
@@ -185,23 +199,30 @@ def host_noise(pages: DataFrame, least_importance: float = 0.2, least_pages: int
             rows = []
             for host, source in zip(batch["host"], batch["html"], strict=True):
                 page = parse(source)
-                whole = zlib.crc32(page.text().encode("utf-8", "surrogatepass"))
+                whole = _checksum(page.text())
                 rows += [(host, whole, *x) for x in observe(page)]
-            yield pd.DataFrame(rows, columns=["host", "page", "path", "layout", "content"]).astype({"host": object, "path": object})
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "layout", "content", "blocks"]).astype({"host": object, "path": object})
 
-    seen = pages.select("host", "html").mapInPandas(look, "host string, page long, path string, layout long, content long").distinct()
-    kinds = seen.select("host", "path", F.inline(F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("layout", "content")))))
+    seen = pages.select("host", "html").mapInPandas(look, "host string, page long, path string, layout long, content long, blocks array<long>").distinct()
+    whole = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in ("layout", "content")))
+    blocks = F.transform("blocks", lambda x: F.struct(F.lit("block").alias("kind"), x.alias("value")))
+    kinds = seen.select("host", "path", F.inline(F.concat(whole, blocks)))
     counts = kinds.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"))
-    sums = counts.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
+    counts = materialize(counts, f"{new_workspace(pages.sparkSession, 'pages')}/counts")
+    sums = counts.where("kind != 'block'").groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
     # 1 if every page differs, 0 if all are alike
     differ = F.when(F.col("pages") > 1, 1 - F.col("repeated") / (F.col("pages") * F.log("pages"))).otherwise(1.0)
     nodes = sums.groupBy("host", "path").agg(F.max("pages").alias("pages"), *(F.max(F.when(F.col("kind") == k, differ)).alias(k) for k in ("layout", "content")))
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         low = noisy_branches(rows, least_importance)
-        return pd.DataFrame({"host": pd.Series([rows["host"].iloc[0]] if low else [], dtype=object), "noise": pd.Series([low] if low else [], dtype=object)})
+        return pd.DataFrame({"host": pd.Series([rows["host"].iloc[0]] * len(low), dtype=object), "path": pd.Series(low, dtype=object)})
 
-    return nodes.where(F.col("pages") >= least_pages).groupBy("host").applyInPandas(judge, "host string, noise array<string>")
+    nodes = nodes.where(F.col("pages") >= least_pages)
+    branches = nodes.groupBy("host").applyInPandas(judge, "host string, path string")
+    said = counts.where((F.col("kind") == "block") & (F.col("n") >= least_pages)).join(nodes.select("host", "path", "pages"), ["host", "path"])
+    leaves = said.where(1 - F.log("n") / F.log("pages") < least_importance).select("host", F.concat("path", F.lit("/#"), F.col("value").cast("string")).alias("path"))
+    return branches.unionByName(leaves).groupBy("host").agg(F.collect_list("path").alias("noise"))
 
 
 def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
