@@ -79,6 +79,11 @@ def test_winnowing_keeps_shared_runs(spark):
     assert {x >> 32 for x in a} & {x >> 32 for x in b}
 
 
+def test_short_edited_texts_share_a_hash(spark):
+    rows = spark.createDataFrame([(prose(i, 8) + " " + prose(i + 100, 5), prose(i, 8) + " " + prose(i + 200, 5)) for i in range(50)], "a string, b string")
+    assert rows.where(winnowing.likeness(winnowing.winnow("a"), winnowing.winnow("b")) > 0).count() == 50
+
+
 def test_winnowing_windows(spark):
     text = "x x x x x x x x x x " + prose(8, 60)
     rows = spark.createDataFrame([(text,), ("a b",), ("",), (None,)], "text string").coalesce(1)

@@ -2,10 +2,11 @@
 
 A text's words are hashed in runs of ``gram`` words.  Of every ``window`` runs in a row, the
 one with the least hash is kept, the rightmost of equals, with its position.  Two texts that
-share ``gram + window - 1`` words in a row therefore share at least one kept hash.
+share ``gram + window - 1`` words in a row therefore share at least one kept hash; the window
+is small so that this also holds for texts of a sentence or two.
 
 Arrays are combined with shifted copies of themselves: a run of four words is two runs of
-two, and the least of sixteen hashes is the lesser of two leasts of eight.
+two, and the least of four hashes is the lesser of two leasts of two.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def _window_minima(values: Column, length: int) -> Column:
     return grown(values, 1)
 
 
-def winnow(text: Column | str, gram: int = 5, window: int = 16) -> Column:
+def winnow(text: Column | str, gram: int = 5, window: int = 4) -> Column:
     """The fingerprint: kept hashes in text order, each as one positive bigint that holds 31
     bits of hash and then ``LAST`` less the position, so that the least is also the rightmost.
 
