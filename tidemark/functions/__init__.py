@@ -5,6 +5,7 @@ from tidemark.functions.compare import all_equal_null_safe, any_changed
 from tidemark.functions.text import concat_text, tolerance_text
 from tidemark.functions.time import (
     TIMESTAMP_MASKS,
+    end_of_month,
     end_ts,
     minus_second,
     month_end,
@@ -19,6 +20,7 @@ __all__ = [
     "all_equal_null_safe",
     "any_changed",
     "concat_text",
+    "end_of_month",
     "end_ts",
     "minus_second",
     "month_end",

@@ -52,6 +52,12 @@ def month_end(ts: Column) -> Column:
     return F.last_day(ts).cast("timestamp_ntz")
 
 
+def end_of_month(index: Column | str) -> Column:
+    """The last day of a month numbered by :func:`month_index`, at 00:00:00."""
+    i = F.col(index) if isinstance(index, str) else index
+    return F.last_day(F.make_date(((i - 1) / 12).cast("int"), ((i - 1) % 12 + 1).cast("int"), F.lit(1))).cast("timestamp_ntz")
+
+
 def parse_timestamp(text: Column, masks: tuple[str, ...] = TIMESTAMP_MASKS) -> Column:
     """Parse text under the given masks; NULL when no mask gives a valid timestamp.
 

@@ -73,6 +73,8 @@ class SupervisionConfig:
     cutoff: datetime = datetime(2021, 12, 31)
     prior_min_days: int = 27
     prior_max_days: int = 32
+    # Capital metrics use original filings, or else each firm's latest correction for a date.
+    use_corrections: bool = False
     # Constant labels: period ("month") and entity class.
     period: str = "месяц"
     views: str = "ПУРЦБ"

@@ -100,7 +100,7 @@ class Store:
         fs.write_text_atomic(self.spark, self.pointer, manifest["state"])
 
 
-def _write_history(store: Store, state: str, spec: Versioned, history: DataFrame, as_of: datetime, segments: list[str]) -> list[str]:
+def write_history(store: Store, state: str, spec: Versioned, history: DataFrame, as_of: datetime, segments: list[str]) -> list[str]:
     """Write a history as (new closed segment, open table); returns the segment list.  The
     history is computed once, written whole to a work folder of the state, and split from
     there."""
@@ -112,6 +112,12 @@ def _write_history(store: Store, state: str, spec: Versioned, history: DataFrame
     return [*segments, seg]
 
 
+def published_at(manifest: dict) -> datetime:
+    """The time of the latest report in the report history: that of the last monthly run, or of
+    a repair after it."""
+    return max(datetime.fromisoformat(manifest[k]) for k in ("as_of", "reported_at") if k in manifest)
+
+
 def _watermarks(spark: SparkSession, stamps: dict[str, object]) -> DataFrame:
     """Control rows ``(schema_name, table_name, update_date)``; values may be columns."""
     rows = None
@@ -143,7 +149,7 @@ def advance_watermarks(existing: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
-def _latest_changes(histories: dict[str, DataFrame]) -> DataFrame:
+def latest_changes(histories: dict[str, DataFrame]) -> DataFrame:
     out = None
     for spec in HISTORY_TABLES:
         one = histories[spec.table].agg(F.max("effective_from").alias("update_date")).select(
@@ -176,7 +182,7 @@ def bootstrap(spark: SparkSession, t: S.Tables, root: str, run_time: datetime |
         snaps = getattr(t, spec.table)
         first = snaps.where(F.col(spec.load_col) == snaps.agg(F.min(spec.load_col)).scalar())
         materialize(H.quarantined_rows(first, spec), f"{sp}/quarantine/{spec.table}")
-        segments[spec.table] = _write_history(
+        segments[spec.table] = write_history(
             store, state, spec, H.empty_history(snaps, spec).unionByName(H.initial_history(first, spec)), run_time, []
         )
         hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
@@ -186,7 +192,7 @@ def bootstrap(spark: SparkSession, t: S.Tables, root: str, run_time: datetime |
         S.trigger_report(t, h, run_time, S.Schedule((run_time,), (S.END,)), cfg), f"{sp}/report"
     )
     materialize(H.quarantined_rows(report, REPORT_HISTORY_V), f"{sp}/quarantine/{REPORT_HISTORY_V.table}")
-    segments[REPORT_HISTORY_V.table] = _write_history(
+    segments[REPORT_HISTORY_V.table] = write_history(
         store, state, REPORT_HISTORY_V, H.initial_history(report, REPORT_HISTORY_V, run_time), run_time, []
     )
     marks = register_watermarks(None, spark, [s.watermark_name for s in HISTORY_TABLES], run_time)
@@ -217,11 +223,11 @@ def run_month(
     if prev is None:
         raise RuntimeError("no published state; run the first run before monthly runs")
     as_of = as_of or max((x for x in load_times(t) if x <= now()), default=now())
-    published = datetime.fromisoformat(prev["as_of"])
-    if as_of == published:
+    published = published_at(prev)
+    if as_of == datetime.fromisoformat(prev["as_of"]):
         # Already applied: a repeated run changes nothing.
         return store.table(prev, "report")
-    if as_of < published:
+    if as_of <= published:
         raise LoadNotUsable(f"the store is already at {published}, later than {as_of}")
     for spec in DIMENSIONS:
         if getattr(t, spec.table).where(F.col(spec.load_col) == ts_lit(as_of)).isEmpty():
@@ -240,7 +246,7 @@ def run_month(
         materialize(H.quarantined_rows(load, spec), f"{sp}/quarantine/{spec.table}")
         open_rows = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{spec.table}")
         applied = H.apply_snapshot(open_rows, load, spec, as_of)
-        segments[spec.table] = _write_history(store, state, spec, applied, as_of, prev["segments"][spec.table])
+        segments[spec.table] = write_history(store, state, spec, applied, as_of, prev["segments"][spec.table])
         hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
     checkpoint("dimensions")
     intervals = materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
@@ -251,13 +257,13 @@ def run_month(
     materialize(H.quarantined_rows(report, REPORT_HISTORY_V), f"{sp}/quarantine/{REPORT_HISTORY_V.table}")
     prev_open = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{REPORT_HISTORY_V.table}")
     applied = H.apply_snapshot(prev_open, report, REPORT_HISTORY_V, as_of)
-    segments[REPORT_HISTORY_V.table] = _write_history(store, state, REPORT_HISTORY_V, applied, as_of, prev["segments"][REPORT_HISTORY_V.table])
+    segments[REPORT_HISTORY_V.table] = write_history(store, state, REPORT_HISTORY_V, applied, as_of, prev["segments"][REPORT_HISTORY_V.table])
     hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
     checkpoint("report_history")
-    marks = advance_watermarks(store.table(prev, "watermarks"), _latest_changes(hist))
+    marks = advance_watermarks(store.table(prev, "watermarks"), latest_changes(hist))
     materialize(marks, f"{sp}/watermarks")
     checkpoint("watermarks")
-    store.publish({"state": state, "as_of": as_of.isoformat(), "segments": segments})
+    store.publish({**prev, "state": state, "as_of": as_of.isoformat(), "segments": segments})
     return store.table(store.manifest(), "report")
 
 
@@ -311,17 +317,17 @@ def seed_store(spark: SparkSession, t: S.Tables, h: S.Histories, root: str, upto
     hist: dict[str, DataFrame] = {}
     for spec in DIMENSIONS:
         snaps = getattr(t, spec.table).where(F.col(spec.load_col) <= ts_lit(upto))
-        segments[spec.table] = _write_history(store, state, spec, H.build_history(snaps, spec), last_run, [])
+        segments[spec.table] = write_history(store, state, spec, H.build_history(snaps, spec), last_run, [])
         hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
     materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
     reports = materialize(report_backfill(t, h, schedule, cfg), f"{sp}/_backfill")
     materialize(reports.where(F.col("update_date") == ts_lit(last_run)), f"{sp}/report")
-    segments[REPORT_HISTORY_V.table] = _write_history(
+    segments[REPORT_HISTORY_V.table] = write_history(
         store, state, REPORT_HISTORY_V, report_history_from_runs(spark, reports, schedule), last_run, []
     )
     hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
     first = register_watermarks(None, spark, [s.watermark_name for s in HISTORY_TABLES], schedule.run_times[0])
-    materialize(advance_watermarks(first, _latest_changes(hist)), f"{sp}/watermarks")
+    materialize(advance_watermarks(first, latest_changes(hist)), f"{sp}/watermarks")
     manifest = {"state": state, "as_of": last_run.isoformat(), "segments": segments}
     store.publish(manifest)
     return manifest

@@ -24,7 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import concat_text, end_ts, ts_lit
@@ -275,7 +275,10 @@ def _capital_series(
 ) -> DataFrame:
     rows = facts.where(F.col("dates").isNotNull()).select("id", "form_id", "line_id", "value", "dates", "received_at")
     lines = h.form_lines.where(F.col("line_name") == cfg.own_funds_line)
-    originals = t.report_forms.where(F.col("version") == 0).select("form_id")
+    if cfg.use_corrections:
+        forms = t.report_forms.where(F.col("version").isNotNull()).groupBy("form_id").agg(F.max("version").alias("_version"))
+    else:
+        forms = t.report_forms.where(F.col("version") == 0).select("form_id")
     if schedule.size > 1:
         # Before rows are repeated for every run that sees them, drop those that no run
         # can keep: not an original filing, never an own-funds line, never a licensed or
@@ -283,7 +286,7 @@ def _capital_series(
         # comes first, since it keeps the fewest rows.
         if line_filter:
             rows = rows.join(lines.where(F.col("is_deleted") == 0).select("line_id").distinct(), "line_id", "left_semi")
-        rows = rows.join(originals, "form_id", "left_semi")
+        rows = rows.join(forms, "form_id", "left_semi")
         licensed = h.licenses.where((F.col("is_deleted") == 0) & F.col("lic_type").isin(*cfg.capital_licences))
         rows = rows.join(licensed.select("id").distinct(), "id", "left_semi")
         rows = rows.join(h.company.where(F.col("is_deleted") == 0).select("id").distinct(), "id", "left_semi")
@@ -291,13 +294,19 @@ def _capital_series(
     at = schedule.lookup_date(F.col("dates"))
     if line_filter:
         s = join_as_of(s, lines, [("line_id", "line_id")], at, how="left_semi")
-    if schedule.size == 1:
-        s = s.join(originals, "form_id", "left_semi")
+    if cfg.use_corrections:
+        s = s.join(forms, "form_id")
+    elif schedule.size == 1:
+        s = s.join(forms, "form_id", "left_semi")
     s = _licensed(s, h, cfg.capital_licences, at)
     s = join_as_of(s, h.company, [("id", "id")], at, take={"inn": "inn", "name": "name"})
     if excluded is None:
         excluded = excluded_by_run(t, h, schedule, cfg)
     s = _not_excluded(s, excluded, schedule)
+    if cfg.use_corrections:
+        # Judged after all filters: a correction without the line replaces nothing.
+        latest = F.max("_version").over(Window.partitionBy(RUN, "id", "dates"))
+        s = s.withColumn("_latest", latest).where(F.col("_version") == F.col("_latest"))
     return s.select(RUN, "dates", "inn", "name", "value").dropDuplicates()
 
 
