@@ -33,6 +33,7 @@ def t(spark):
 
     early, late = datetime(2022, 12, 1), datetime(2023, 1, 15)
     counts = [(100 + i, BROKERAGE, 500, datetime(2023, 2, 28), early) for i in range(1, 7)]
+    counts += [(106, BROKERAGE, 500, datetime(2023, 1, 20), early)]
     counts += [(100 + i, BROKERAGE, 400, datetime(2023, 1, 31), late) for i in (3, 4)]
     return tables(spark, LOADS, firms, client_counts=counts)
 
@@ -49,6 +50,7 @@ def test_reasons_name_each_part_of_the_news(spark, t, scratch):
         (key(3), RESTATED, "changed", True, False, False),
         (key(4), RESTATED, "changed", True, True, False),
         (key(6), LOADS[1], "withdrawn", False, False, True),
+        (key(6).replace("_2_", "_1_"), LOADS[1], "withdrawn", False, False, True),
         (key(6), RESTATED, "returned", False, True, False),
     }
 
@@ -69,7 +71,8 @@ def test_repaired_store_equals_one_with_all_loads_in_order(spark, t, scratch):
         assert bag(store.history(after, spec.table), spec.history_columns) == bag(histories[spec.table], spec.history_columns)
     report = S.trigger_report(t, S.Histories(**histories, categories=S.category_intervals(t.categorization)), as_of)
     assert bag(store.table(after, "report"), REPORT_COLUMNS) == bag(report, REPORT_COLUMNS)
-    assert changed == []  # nothing is dated between the late load and the next
+    # Firm 6 is missing from the late load, and one of its counts is dated before the next.
+    assert [(r["state"], r["trg_num"]) for r in changed] == [("before", "ТР_106_2023_1_КБО")]
     assert repairs.repair_late_load(spark, t, scratch, LOADS[1], as_of).isEmpty() and store.manifest() == after
 
 

@@ -15,16 +15,17 @@ restarted from the checkpoint it neither loses nor double-counts a row.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.plans import supervision as S
 from tidemark.plans.config import DEFAULT, SupervisionConfig
-from tidemark.schemas import REPORT_COLUMNS
+from tidemark.schemas import REPORT, REPORT_COLUMNS
 from tidemark.sources import fs
 
 EVERYTHING = S.Schedule.everything()
@@ -110,33 +111,51 @@ def read_client_counts(spark: SparkSession, sink: str) -> DataFrame:
 class ReportPublisher:
     """Keeps a published trigger report current as filings arrive (``foreachBatch``).
 
-    Each micro-batch's rows are appended to a fact store under the batch id (a replayed
-    batch rewrites only its own slot, so it is never counted twice).  The firms (inns)
-    touched by the batch are re-evaluated over all facts received so far and their rows
-    replace the old ones; the new report version is published by swapping a pointer.
-    """
+    Filed rows and report rows are kept in ``buckets`` partitions by firm.  A micro-batch adds its
+    rows under its batch id (a replayed batch rewrites only its own slot, so it is never counted
+    twice), evaluates the firms (inns) that it touches over all their facts, and writes only the
+    report partitions of these firms.  A list of the current folder of each partition is then
+    swapped in, so readers see the report before or after a batch."""
 
-    SOURCES = ("own_funds", "min_funds", "client_counts")
+    SOURCES = {"own_funds": "id", "min_funds": "id", "client_counts": "inn"}
 
-    def __init__(self, spark: SparkSession, t: S.Tables, h: S.Histories, root: str, as_of: datetime, cfg: SupervisionConfig = DEFAULT):
-        self.spark, self.t, self.h, self.root, self.as_of, self.cfg = spark, t, h, root, as_of, cfg
+    def __init__(
+        self, spark: SparkSession, t: S.Tables, h: S.Histories, root: str, as_of: datetime,
+        cfg: SupervisionConfig = DEFAULT, buckets: int = 64,
+    ):
+        self.spark, self.t, self.h, self.root, self.as_of, self.cfg, self.buckets = spark, t, h, root, as_of, cfg, buckets
 
     @property
     def pointer(self) -> str:
         return f"{self.root}/_CURRENT"
 
-    def facts(self, source: str) -> DataFrame:
+    def _bucket(self, firm: str) -> Column:
+        return F.pmod(F.xxhash64(firm), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, firms: DataFrame) -> list[int]:
+        """The partitions of ``firms`` (one column), at most ``buckets`` numbers."""
+        return [r[0] for r in firms.select(self._bucket(firms.columns[0])).distinct().collect()]
+
+    def facts(self, source: str, firms: DataFrame) -> DataFrame:
+        """The rows of ``source`` received so far for ``firms``, read from their partitions."""
+        schema, firm = getattr(self.t, source).schema, self.SOURCES[source]
         path = f"{self.root}/facts/{source}"
-        schema = getattr(self.t, source).schema
         if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+        rows = self.spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in schema)}, _bucket int, _batch long").parquet(path)
+        rows = rows.where(F.col("_bucket").isin(self.buckets_of(firms)))
+        return rows.join(firms, rows[firm].eqNullSafe(firms[firm]), "left_semi").select(*schema.names)
+
+    def partitions(self) -> dict[str, str]:
+        """The current folder of each report partition that has been written."""
+        return json.loads(fs.read_text(self.spark, self.pointer) or "{}")
+
+    def _report_of(self, buckets: list[str]) -> DataFrame:
+        paths = [path for bucket, path in self.partitions().items() if bucket in buckets]
+        return self.spark.read.schema(REPORT).parquet(*paths) if paths else self.spark.createDataFrame([], REPORT)
 
     def report(self) -> DataFrame:
-        version = fs.read_text(self.spark, self.pointer)
-        if not version:
-            return self.spark.createDataFrame([], _report_schema())
-        return self.spark.read.parquet(f"{self.root}/reports/{version.strip()}")
+        return self._report_of(list(self.partitions()))
 
     def _touched_inns(self, batch: DataFrame) -> DataFrame:
         by_id = batch.where(F.col("_source") != "client_counts").select("id").distinct()
@@ -146,40 +165,31 @@ class ReportPublisher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for source in self.SOURCES:
+        for source, firm in self.SOURCES.items():
             rows = batch.where(F.col("_source") == source).select(*getattr(self.t, source).schema.names)
-            (
-                rows.withColumn("_batch", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("_batch")
-                .parquet(f"{self.root}/facts/{source}")
-            )
+            rows = rows.withColumns({"_bucket": self._bucket(firm), "_batch": F.lit(batch_id)})
+            # One file for each firm partition, more for one that holds a large firm.
+            rows.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "_bucket", "_batch"
+            ).parquet(f"{self.root}/facts/{source}")
         touched = self._touched_inns(batch).persist()
-        # Only facts of the touched firms are re-evaluated: a report row depends on the
-        # facts of its own inn alone (series, prior month, minimum and enrichment are all
-        # per inn), so the rest of the published report stays valid.
-        ids = self.h.company.join(touched, self.h.company["inn"].eqNullSafe(touched["inn"]), "left_semi").select("id").distinct()
-        facts = {s: self.facts(s) for s in self.SOURCES}
-        facts["own_funds"] = facts["own_funds"].join(ids, "id", "left_semi")
-        facts["min_funds"] = facts["min_funds"].join(ids, "id", "left_semi")
-        counts = facts["client_counts"]
-        facts["client_counts"] = counts.join(touched, counts["inn"].eqNullSafe(touched["inn"]), "left_semi")
+        # A report row depends on the facts of its own inn alone (series, prior month, minimum
+        # and enrichment are all per inn), so all other firms' rows stay valid.
+        ids = self.h.company.join(touched, self.h.company["inn"].eqNullSafe(touched["inn"]), "left_semi").select("id").distinct().persist()
+        facts = {source: self.facts(source, touched if firm == "inn" else ids) for source, firm in self.SOURCES.items()}
         fresh = S.trigger_report(self.t.replace(**facts), self.h, self.as_of, cfg=self.cfg)
         fresh = fresh.join(touched, fresh["inn"].eqNullSafe(touched["inn"]), "left_semi")
-        previous = self.report()
+        changed = [str(b) for b in self.buckets_of(touched)]
+        previous = self._report_of(changed)
         kept = previous.join(touched, previous["inn"].eqNullSafe(touched["inn"]), "left_anti")
-        version = f"v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        kept.unionByName(fresh).select(*REPORT_COLUMNS).write.parquet(f"{self.root}/reports/{version}")
-        fs.write_text_atomic(self.spark, self.pointer, version)
-        touched.unpersist()
-        batch.unpersist()
-
-
-def _report_schema():
-    from tidemark.schemas import REPORT
-
-    return REPORT
+        version = f"{self.root}/reports/v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+        rows = kept.unionByName(fresh).select(*REPORT_COLUMNS).withColumn("_bucket", self._bucket("inn"))
+        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(version)
+        current = {b: path for b, path in self.partitions().items() if b not in changed}
+        current |= {b: f"{version}/_bucket={b}" for b in changed if fs.exists(self.spark, f"{version}/_bucket={b}")}
+        fs.write_text_atomic(self.spark, self.pointer, json.dumps(current))
+        for df in (touched, ids, batch):
+            df.unpersist()
 
 
 def tag_filings(own_funds: DataFrame, min_funds: DataFrame, client_counts: DataFrame) -> DataFrame:
