@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans.inputs import prepared
-from tidemark.schemas import CLIENT_COUNTS, COMPANY, FILINGS
+from tidemark.schemas import CLIENT_COUNTS, COMPANY, FILINGS, INPUT_SCHEMAS
 from tidemark.session import new_workspace
 from tidemark.sources import conform, jdbc, workbook
 from tidemark.sources.staging import StagingArea
@@ -73,6 +73,19 @@ def test_workbook_binds_by_position(spark, scratch):
     assert quarantine.count() == 0
 
 
+def test_tables_spread_over_workbooks_of_one_name(spark, scratch):
+    paths = {"credit_org": [f"{scratch}/{x}/data.xlsx" for x in "ab"], "report_forms": f"{scratch}/c/data.xlsx"}
+    cells = lambda n, values: f'<row r="{n}">' + "".join(f'<c r="{c}{n}"><v>{v}</v></c>' for c, v in zip("AB", values)) + "</row>"
+    for folder, rows in {"a": [[0], [11], [12]], "b": [[0], [13], [11]], "c": [[0, 0], [7, 1]]}.items():
+        os.makedirs(f"{_local(scratch)}/{folder}")
+        write_xlsx(f"{_local(scratch)}/{folder}/data.xlsx", "".join(cells(n, v) for n, v in enumerate(rows, start=1)), [])
+    read = workbook.read_inputs(spark, paths, INPUT_SCHEMAS, datetime(2024, 12, 1), (), f"{scratch}/work")[0]
+    assert sorted(r["inn"] for r in read["credit_org"].collect()) == [11, 11, 12, 13]
+    assert [tuple(r) for r in read["report_forms"].collect()] == [(7, 1)]
+    files = workbook.read_cells(spark, paths["credit_org"]).select("path", F.spark_partition_id().alias("task")).distinct()
+    assert files.select("task").distinct().count() == 2
+
+
 def test_workbook_serial_dates_and_wrong_width(spark, scratch):
     folder = _local(scratch)
     os.makedirs(folder, exist_ok=True)
