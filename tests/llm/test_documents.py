@@ -158,11 +158,25 @@ def test_toxicity_finds_held_out_rows(spark, docs, none):
         assert len(scores) == odd.count() and all(0 <= r[0] <= 1 for r in scores)
 
 
+def test_label_model_finds_the_accuracy_of_made_up_votes():
+    draw = np.random.default_rng(5)
+    n, share = 200_000, 0.1
+    toxic = draw.random(n) < share
+    right, wrong = np.array([0.6, 0.4, 0.3, 0.5, 0.5]), np.array([0.02, 0.01, 0.05, 0.01, 0.01])
+    votes = draw.random((n, 5)) < np.where(toxic[:, None], right, wrong)
+    votes[:, 4] = votes[:, 3]  # an echo
+    model = toxicity.LabelModel.fit(n, votes.T.astype(float) @ votes, share)
+    assert np.allclose(model.weights, np.log(right / wrong), atol=0.4)
+    assert model.groups[3] == model.groups[4] and len(set(model.groups)) == 4
+    both = model.log_odds(np.array([0b11000, 0b01000]))
+    assert both[0] == pytest.approx(both[1], abs=0.1)
+
+
 def test_every_label_counts_and_word_lists_decide_without(spark):
     rows = [(i, prose(i, 30) + (" zorgified" if i % 100 == 0 else ""), int(i % 100 == 0)) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    labels = table.select("doc_id", "toxic").where("doc_id < 1000")  # ten toxic ones, of which a sample of all rows has one or two
-    scored = toxicity.score_toxicity(table.drop("toxic"), labels, F.lit(True), sample_rows=400).join(table.select("doc_id", "toxic"), "doc_id")
+    labels = table.select("doc_id", "toxic").where("doc_id < 1000")  # ten toxic ones
+    scored = toxicity.score_toxicity(table.drop("toxic"), labels, F.lit(True), other_rows=400).join(table.select("doc_id", "toxic"), "doc_id")
     means = dict(tuple(r) for r in scored.where("doc_id >= 1000").groupBy("toxic").avg("toxicity").select("toxic", "avg(toxicity)").collect())
     assert means[1] > means[0] + 0.3
     # insults made up for the test

@@ -28,11 +28,15 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\n| *[^ \n]+| +")
 END = -1
 HASH_STEP = np.uint64(0x9E3779B97F4A7C15)
-MOST_EDGES = 4_000_000  # a worker's lattices; beyond it, it begins anew
-MOST_WORDS = 150_000  # worked on at a time, unless one text has more
+MOST_EDGES = 2_500_000  # a worker's lattices; beyond it, it begins anew
+MOST_WORDS = 100_000  # worked on at a time, unless one text has more
 SAMPLES = "sample int, ids array<int>, log_chance double, inclusion double, lossless boolean"
 
 
+def _add_to_hash(h: int, c: str) -> int:
+    return (h * int(HASH_STEP) + ord(c) + 1) % (1 << 64)
+
+
 class Pieces:
     """A model's pieces.  ``weight``, a logarithm, falls with a piece's rank as word counts do."""
 
@@ -64,17 +68,22 @@ class Pieces:
         self.unknown = -20.0  # of a character that has no piece and is spelt in bytes
         #: By length from 1, hashes of the pieces in order, with ids and weights.
         self.by_length = [self._table([x for x in self.ids if len(x) == n]) for n in range(1, max(map(len, self.ids)) + 1)]
-        #: Whether any piece's hash begins with these 20 bits.
-        self.seen = np.zeros(1 << 20, bool)
-        for hashes, _, _ in self.by_length:
-            self.seen[hashes >> np.uint64(44)] = True
+        #: By length from 1, whether any piece's hash begins with these 18 bits, and whether the
+        #: hash of any piece's first characters does.
+        self.seen, self.begun = np.zeros((2, len(self.by_length), 1 << 18), bool)
+        for text in self.ids:
+            h = 0
+            for length, c in enumerate(text):
+                h = _add_to_hash(h, c)
+                self.begun[length, h >> 46] = True
+            self.seen[len(text) - 1, h >> 46] = True
 
     def _table(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = []
         for text in texts or ["\0"]:
             h = 0
             for c in text:
-                h = (h * int(HASH_STEP) + ord(c) + 1) % (1 << 64)
+                h = _add_to_hash(h, c)
             rows.append((h, self.ids.get(text, -1), self.weight.get(text, 0.0)))
         hashes, ids, weights = zip(*sorted(rows), strict=True)
         return np.array(hashes, np.uint64), np.array(ids), np.array(weights)
@@ -84,13 +93,43 @@ class Pieces:
         return b"".join(map(self.bytes.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
 
 
+class Numbers(dict):
+    """Numbers words from 0 as they are looked up; ``new`` lists those not numbered before."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        return self.setdefault(word, len(self))
+
+
+class Growing:
+    """An array with room to grow, so that adding to it seldom copies what it holds."""
+
+    def __init__(self, dtype: type):
+        self.store, self.size = np.empty(1024, dtype), 0
+
+    def add(self, *parts: np.ndarray) -> np.ndarray:
+        """Adds ``parts`` and gives all values so far."""
+        end = self.size + sum(map(len, parts))
+        if end > len(self.store):
+            old, self.store = self.store, np.empty(2 * end, self.store.dtype)
+            self.store[: self.size] = old[: self.size]
+        for part in parts:
+            self.store[self.size : self.size + len(part)] = part
+            self.size += len(part)
+        return self.store[: self.size]
+
+
 class Lattices:
     """Lattices of words, side by side.  An edge has its chance among those of its node; the
     edges of a node lie together, and ``key`` is the node's number plus the chances so far."""
 
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
-        self.start: dict[str, int] = {}
+        self.numbers, self.begins = Numbers(), np.empty(0, np.int64)  # words and their first nodes
+        self.grown = [Growing(kind) for kind in (np.int64, np.int32, float, np.int32, np.int32, float)]
         self.nodes = 0
         self.first = np.empty(0, np.int32)  # edge of each node
         self.key, self.to, self.id, self.chance = np.empty(0), np.empty(0, np.int32), np.empty(0, np.int32), np.empty(0)
@@ -99,9 +138,11 @@ class Lattices:
         """Each word's first node."""
         if len(self.key) > MOST_EDGES:
             self.__init__(self.pieces)
-        if new := [w for w in set(words) if w not in self.start]:
-            self._add(new)
-        return np.fromiter(map(self.start.__getitem__, words), np.int64, len(words))
+        found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if self.numbers.new:
+            self._add(self.numbers.new)
+            self.numbers.new = []
+        return self.begins[found]
 
     def _edges(self, chars: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every piece found within a word: begin, length, id and log weight."""
@@ -110,15 +151,20 @@ class Lattices:
             inside = at + length <= end[at]
             at, hashes = at[inside], hashes[inside]
             hashes = hashes * HASH_STEP + chars[at + length - 1]
-            likely = np.flatnonzero(self.pieces.seen[hashes >> np.uint64(44)])
+            begun = self.pieces.begun[length - 1][hashes >> np.uint64(46)]
+            at, hashes = at[begun], hashes[begun]
+            likely = np.flatnonzero(self.pieces.seen[length - 1][hashes >> np.uint64(46)])
             k = np.minimum(np.searchsorted(known, hashes[likely]), len(known) - 1)
             hit = known[k] == hashes[likely]
             k, begin = k[hit], at[likely[hit]]
             found.append((begin, np.full(len(k), length), ids[k], weights[k]))
-        spelt = np.setdiff1d(np.arange(len(chars)), found[0][0])
-        found.append((spelt, np.ones(len(spelt), int), np.full(len(spelt), -1), np.full(len(spelt), self.pieces.unknown)))
-        begin, length, ids, weights = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(begin * 64 - length)  # long pieces first: they are the likely ones
+        single = np.zeros(len(chars), bool)
+        single[found[0][0]] = True
+        spelt = np.flatnonzero(~single)
+        found.insert(0, (spelt, np.ones(len(spelt), int), np.full(len(spelt), -1), np.full(len(spelt), self.pieces.unknown)))
+        # long pieces first: they are the likely ones
+        begin, length, ids, weights = map(np.concatenate, zip(*found[::-1], strict=True))
+        order = np.argsort(begin, kind="stable")
         return begin[order], length[order], ids[order], weights[order]
 
     def _add(self, words: list[str]) -> None:
@@ -132,8 +178,10 @@ class Lattices:
 
         # masses from the words' ends to their beginnings
         mass, chance = np.zeros(len(chars) + 1), np.empty(len(begin))
-        order = np.argsort(end[begin] - begin, kind="stable")
-        turns = np.flatnonzero(np.diff((end[begin] - begin)[order], prepend=0))
+        left = end[begin] - begin
+        left = left.astype(np.min_scalar_type(int(left.max())))  # small numbers are sorted faster
+        order = np.argsort(left, kind="stable")
+        turns = np.flatnonzero(np.diff(left[order].astype(np.int64), prepend=0))
         for a, b in zip(turns, [*turns[1:], len(order)], strict=True):
             own = order[a:b]
             value = weights[own] + np.where(last[own], 0, mass[after[own]])
@@ -162,11 +210,11 @@ class Lattices:
                 more.append((node + 1.0, goal if k == len(spelt) else node + 1, piece, 1.0))
                 node += 1
         edges = len(self.key)
-        self.first = np.concatenate([self.first, edges + first, edges + len(key) + np.arange(len(more))]).astype(np.int32)
-        new = [(key, to, ids, chance), *([tuple(zip(*more, strict=True))] if more else [])]
-        old = (self.key, self.to, self.id, self.chance)
-        self.key, self.to, self.id, self.chance = (np.concatenate([x, *(n[i] for n in new)]).astype(x.dtype) for i, x in enumerate(old))
-        self.start.update(zip(words, (self.nodes + np.cumsum(sizes) - sizes).tolist(), strict=True))
+        begins, firsts, *columns = self.grown
+        self.begins = begins.add(self.nodes + np.cumsum(sizes) - sizes)
+        self.first = firsts.add(edges + first, edges + len(key) + np.arange(len(more)))
+        spelt = tuple(zip(*more, strict=True)) or ((), (), (), ())
+        self.key, self.to, self.id, self.chance = (c.add(x, y) for c, x, y in zip(columns, (key, to, ids, chance), spelt, strict=True))
         self.nodes = node
 
     def walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -251,8 +299,8 @@ def _open(lattices: Lattices, ways: list[Way], starts: np.ndarray, text: int, se
     key, best.left[at] = float(best.left[at]), -np.inf
     taken = [int(best.edges[at]), *(best.taken if at == best.branch else [])]
     # the edges of a node lie side by side
-    node = np.ceil(lattices.key[taken[0]]) - 1
-    edges = np.arange(*np.searchsorted(lattices.key, [node, node + 1], side="right"))
+    node = int(np.ceil(lattices.key[taken[0]])) - 1
+    edges = np.arange(lattices.first[node], lattices.first[node + 1] if node + 1 < len(lattices.first) else len(lattices.key))
     chance = np.where(np.isin(edges, taken), 0, lattices.chance[edges])
     u = uniform(np.array([seed]), 2, k)[0] * chance.sum()
     edge = int(edges[min(np.searchsorted(np.cumsum(chance), u, side="right"), np.flatnonzero(chance)[-1])])
@@ -269,21 +317,26 @@ def _draw(lattices: Lattices, opened: list, seeds: np.ndarray, k: int, ways: lis
     edges, count = lattices.walk(np.concatenate([x[4] for x in opened]).astype(np.int64), own + number * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k << 20))
     word = np.repeat(number.astype(np.int64), count)
     ends = np.cumsum(np.add.reduceat(np.append(count, 0), np.minimum(np.cumsum(sizes) - sizes, len(count))) * (sizes > 0))
-    begin = 0
-    for (text, head, head_word, _, _, key, taken), end in zip(opened, ends, strict=True):
-        path = np.concatenate([head, edges[begin:end]])
-        log = np.log(lattices.chance[path])
-        before = np.cumsum(log) - log
-        branch = len(head) - 1
-        other = np.log1p(-np.minimum(lattices.chance[path], 1))
+    begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    paths = [np.concatenate([x[1], edges[a:b]]) for x, a, b in zip(opened, begins, ends, strict=True)]
+    lengths = np.array([len(path) for path in paths])
+    last = np.cumsum(lengths)
+    chance = lattices.chance[np.concatenate(paths)]
+    log, other, before = np.log(chance), np.log1p(-np.minimum(chance, 1)), np.empty(len(chance))
+    place = (np.arange(len(chance)) - np.repeat(last - lengths, lengths)).astype(np.uint64)
+    own = np.repeat(seeds[[x[0] for x in opened]].astype(np.uint64), lengths)
+    noise = gumbel(uniform(place * HASH_STEP + own, 3, k))
+    for (_, head, _, _, _, _, taken), a, b in zip(opened, last - lengths, last, strict=True):
+        np.subtract(np.cumsum(log[a:b]), log[a:b], out=before[a:b])
         if taken:
-            gone = lattices.chance[[*taken, path[branch]]].sum()
-            other[:branch] = -np.inf
+            branch = a + len(head) - 1
+            gone = lattices.chance[taken].sum() + chance[branch]
+            other[a:branch] = -np.inf
             other[branch] = np.log(1 - gone) if gone < 1 - 1e-12 else -np.inf
-        noise = gumbel(uniform(np.arange(len(path), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(int(seeds[text]) & (1 << 64) - 1), 3, k))
-        left = -np.logaddexp(-key, -(before + other + noise))
-        ways[text].append(Way(path, np.concatenate([head_word, word[begin:end]]), key, float(log.sum()), left, taken, branch))
-        begin = end
+    left = -np.logaddexp(-np.repeat([x[5] for x in opened], lengths), -(before + other + noise))
+    for (text, head, head_word, _, _, key, taken), path, a, b, begin, end in zip(opened, paths, last - lengths, last, begins, ends, strict=True):
+        words = np.concatenate([head_word, word[begin:end]])
+        ways[text].append(Way(path, words, key, float(log[a:b].sum()), left[a:b], taken, len(head) - 1))
 
 
 def sample_segmentations(docs: DataFrame, model_file: str, samples: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -6,9 +6,9 @@ voters agree, over all documents, how accurate each one is and which of them mer
 other.  Its posterior labels then train a linear classifier, which scores every document by its
 telling word beginnings and by the word lists and patterns that fit it.
 
-Labels are used to find telling word beginnings, over all labelled rows, and as one more voter
-on the rows that have them.  The classifier's rows are a bounded sample, of labelled rows as far
-as there are any; votes are counted over all documents.
+Labels are used to find telling word beginnings and as one more voter on the rows that have
+them.  What is learnt from, rows with and without labels, is a sample of bounded size; votes are
+counted over all documents.
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ NEEDED = {"names_the_reader": "you"}
 #: The classifier's names for word lists and patterns; the colon keeps them apart from words.
 CUES = [f"cue:{name}" for name in (*LEXICONS, *PATTERNS)]
 MINED_VOTERS = 12
+#: Weight of a row that nobody says anything about when the classifier is trained.
+SILENT = 0.002
 #: Word beginnings that a task counts before it passes the counts on.
 MOST_COUNTED = 200_000
 WORD = re.compile(r"\w+")
@@ -98,17 +100,19 @@ class Voters:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """What votes say about a text: log odds without any vote, and what each vote adds."""
+    """What votes say about a text: log odds without any vote, and what each vote adds.  Of a
+    group of voters that echo each other, only the strongest vote counts."""
 
     prior: float
     weights: np.ndarray
+    groups: np.ndarray  # of each voter
 
     @classmethod
     def fit(cls, n: int, together: np.ndarray, share: float, echo: float = 0.2) -> LabelModel:
         """``together``: how many of ``n`` texts each pair of voters both call toxic; ``share``
         of all texts are toxic.  Of three voters that err independently, the covariances give
         the accuracy of each.  Pairs that agree more than their accuracies explain echo each
-        other: they are left out of such triples, and share their weight.  A voter that has no
+        other: they are left out of such triples, and count as one voter.  A voter that has no
         triple left keeps the accuracy found before."""
         share = min(max(share, 1e-3), 0.5)
         mean = np.diag(together) / max(n, 1)
@@ -127,11 +131,14 @@ class LabelModel:
             np.fill_diagonal(echoes, False)
         wrong = np.clip(mean - share * edge, 1e-3, 0.999)
         right = np.clip(wrong + edge, 1e-3, 0.999)
-        weights = np.maximum(np.log(right / wrong), 0) / (1 + echoes.sum(axis=1))
-        return cls(float(np.log(share / (1 - share))), weights)
+        groups = np.arange(m)
+        for i, j in np.argwhere(echoes | echoes.T):
+            groups[groups == groups[j]] = groups[i]
+        return cls(float(np.log(share / (1 - share))), np.maximum(np.log(right / wrong), 0), groups)
 
     def log_odds(self, votes: np.ndarray) -> np.ndarray:
-        return self.prior + ((votes[:, None] >> np.arange(len(self.weights))) & 1) @ self.weights
+        said = ((votes[:, None] >> np.arange(len(self.weights))) & 1) * self.weights
+        return self.prior + sum(said[:, self.groups == g].max(axis=1) for g in np.unique(self.groups))
 
 
 @dataclass(frozen=True)
@@ -142,19 +149,21 @@ class Classifier:
     weights: dict[str, float]
 
     @classmethod
-    def fit(cls, names: list[str], rows: list[np.ndarray], target: np.ndarray, steps: int = 400, decay: float = 1e-4) -> Classifier:
-        """Logistic regression on soft labels; ``rows`` has the numbers of the names found."""
+    def fit(cls, names: list[str], rows: list[np.ndarray], target: np.ndarray, weight: np.ndarray, steps: int = 400, decay: float = 1e-4) -> Classifier:
+        """Logistic regression on soft labels; ``rows`` has the numbers of the names found and
+        ``weight`` how much each row counts."""
         w, size = np.zeros(len(names) + 1), np.array([len(r) for r in rows])
         if not len(rows):
             return cls(-3.0, {})
         at, row = np.concatenate([*rows, np.empty(0, int)]).astype(int), np.repeat(np.arange(len(rows)), size)
-        share = np.clip(target.mean(), 1e-3, 0.999)
+        weight = weight / weight.sum()
+        share = np.clip(target @ weight, 1e-3, 0.999)
         w[-1] = np.log(share / (1 - share))
         m, v = np.zeros_like(w), np.zeros_like(w)
         for t in range(1, steps + 1):
             z = np.bincount(row, w[at], minlength=len(rows)) + w[-1]
-            miss = _chance(z) - target
-            slope = np.append(np.bincount(at, miss[row], minlength=len(names)), miss.sum()) / len(rows) + decay * w
+            miss = (_chance(z) - target) * weight
+            slope = np.append(np.bincount(at, miss[row], minlength=len(names)), miss.sum()) + decay * w
             m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope**2
             w -= 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
         return cls(float(w[-1]), dict(zip(names, w[:-1].tolist(), strict=True)))
@@ -205,28 +214,28 @@ def score_toxicity(
     usable: Column,
     id_column: str = "doc_id",
     text_column: str = "text",
-    sample_rows: int = 50_000,
+    label_rows: int = 60_000,
+    other_rows: int = 10_000,
 ) -> DataFrame:
     """``docs`` with ``toxicity``, from 0 to 1.
 
     ``labels`` has the id column and ``toxic`` (0 or 1; rows with nulls are ignored, and an id
     with several labels counts as toxic if one says so).  ``usable`` says of ``docs`` which
-    rows may be learnt from.  All of these that have labels tell which word beginnings matter;
-    about ``sample_rows``, chosen by a hash, train the classifier: labelled ones, and others
-    where these are too few.  Null and empty texts get the score of a text without telling
-    words.  Without labels, only word lists and patterns vote.  A column ``toxicity`` is replaced."""
+    rows may be learnt from.  About ``label_rows`` labelled ids and ``other_rows`` rows without a
+    label, or all if there are fewer, are chosen by a hash: the labelled ones tell which word
+    beginnings matter, and both train the classifier.  Null and empty texts get the score of a
+    text without telling words.  Without labels, only word lists and patterns vote.  A column
+    ``toxicity`` is replaced."""
     docs = docs.drop("toxicity")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    chosen = lambda number, *of: F.pmod(F.xxhash64(*of), F.lit(1_000_000_000)) < min(1, number) * 1e9
     known = labels.where(F.col("toxic").isNotNull()).groupBy(F.col(id_column).alias("id")).agg(F.max("toxic").alias("toxic"))
-    usable_rows = docs.where(usable).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(known, "id", "left")
-    total, labelled = usable_rows.agg(F.count("*"), F.count("toxic")).first()
-    from_labelled = min(1, sample_rows / max(labelled, 1))
-    from_others = min(1, max(sample_rows - labelled, 0) / max(total - labelled, 1))
-    # drawn by id and text, so that rows with one id aren't all taken together
-    share_drawn = F.when(F.col("toxic").isNull(), from_others).otherwise(from_labelled)
-    drawn = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000_000)) < share_drawn * 1e9
-    learnt = usable_rows.withColumn("drawn", drawn).where("drawn OR toxic IS NOT NULL").select("text", "toxic", "drawn")
-    learnt = materialize(learnt, f"{new_workspace(docs.sparkSession, 'toxicity')}/learnt")
+    known = known.where(chosen(label_rows / max(known.count(), 1), "id"))
+    # At most about ``label_rows`` pairs of numbers are sent to the tasks, and no text is shuffled.
+    learnt = docs.where(usable).select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    learnt = learnt.join(F.broadcast(known), "id", "left")
+    learnt = learnt.where(F.col("toxic").isNotNull() | chosen(other_rows / max(docs.count(), 1), "id", "text", F.lit(1)))
+    learnt = materialize(learnt.select("text", "toxic"), f"{new_workspace(docs.sparkSession, 'toxicity')}/learnt")
     telling, share = _telling_stems(learnt.where("toxic IS NOT NULL"))
     names = [*telling["stem"], *CUES]
     sure = telling[(telling["z"] > 0) & (telling["bad"] > 0.95 * telling["n"])]
@@ -257,9 +266,12 @@ def score_toxicity(
                 found.append(sorted(number[x] for x in number.keys() & own) + [number[CUES[k]] for k in fit])
             yield pd.DataFrame({"toxic": batch["toxic"], "votes": votes, "found": pd.Series(found, dtype=object)})
 
-    seen = learnt.where("drawn").mapInPandas(features, "toxic double, votes long, found array<int>").toPandas()
-    odds = model.log_odds(seen["votes"].to_numpy(np.int64)) + (seen["toxic"].fillna(0.5).to_numpy(float) - 0.5) * 12
-    classifier = Classifier.fit(names, [np.asarray(x, int) for x in seen["found"]], _chance(odds))
+    seen = learnt.mapInPandas(features, "toxic double, votes long, found array<int>").toPandas()
+    votes = seen["votes"].to_numpy(np.int64)
+    # A row without any vote or label has only the prior to teach.
+    weight = np.where((votes != 0) | seen["toxic"].notna(), 1.0, SILENT)
+    odds = model.log_odds(votes) + (seen["toxic"].fillna(0.5).to_numpy(float) - 0.5) * 12
+    classifier = Classifier.fit(names, [np.asarray(x, int) for x in seen["found"]], _chance(odds), weight)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
