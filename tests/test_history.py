@@ -202,3 +202,10 @@ def test_current_and_as_of(spark):
     at_t1 = Counter((r["k"], r["v"]) for r in H.as_of(h, T1).collect())
     assert at_t1 == Counter([(1, "A"), (2, "B"), (3, None), (5, "A")])
     assert H.as_of(h, T2 - S).where(F.col("k") == 4).count() == 0
+
+
+def test_empty_history_has_the_columns_and_types_of_a_real_one(spark):
+    snapshot = spark.createDataFrame([(1, "A", T0)], SCHEMA)
+    empty = H.empty_history(snapshot, SPEC)
+    types = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
+    assert empty.isEmpty() and types(empty) == types(H.initial_history(snapshot, SPEC)) and empty.columns == SPEC.history_columns
