@@ -25,3 +25,22 @@ def test_near_duplicates_go_however_the_documents_are_split(spark, scratch, monk
     finally:
         spark.conf.unset(setting)
     assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
+def test_stages_keep_clean_documents_and_all_columns(spark, scratch):
+    plain = [f"clean words {i} about river {i * 7} and stone {i * 13} under cloud {i * 31}" for i in range(40)]
+    bad = [f"vile grubsnout {i} says grubsnout to lake {i * 5} and hill {i * 17}" for i in range(20)]
+    item = "which lantern did the quiet miller carry over seven frozen bridges"
+    texts = [*plain, *bad, f"well {item} indeed", plain[3], None, "", "zanzibar quokka"]
+    rows = [(i, text, i, -i, str(i)) for i, text in enumerate(texts)]
+    docs = materialize(spark.createDataFrame(rows, "doc_id long, text string, toxicity int, _row int, leaks string"), f"{scratch}/documents")
+    spark.createDataFrame([(i, int(i >= 40)) for i in range(60)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, item), (2, "zanzibar quokka")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        left = materialize(stage(spark, left, scratch), f"{scratch}/{name}")
+        assert left.schema == docs.schema
+    found = sorted(tuple(r) for r in left.collect())
+    assert set(found) <= set(rows)
+    assert [r[0] for r in found] == [*range(40), 62]
+    assert all(corpus_pipeline.STAGES[k][1](spark, docs.limit(0), scratch).count() == 0 for k in range(3))

@@ -203,6 +203,14 @@ def test_leaks(spark, docs, none):
     assert decontamination.mark_leaks(planted, benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_short_items_are_found(spark):
+    docs = spark.createDataFrame([(0, "a zanzibar quokka sleeps"), (1, "a quokka sleeps in zanzibar"), (2, "zanzibar"), (3, prose(3))], "doc_id long, text string")
+    for others in ([], [(9, prose(8, 30))]):
+        benchmark = spark.createDataFrame([(1, "Zanzibar quokka"), *others], "item_id long, text string")
+        found = decontamination.mark_leaks(docs, benchmark).select("doc_id", F.inline("leaks"))
+        assert [(r["doc_id"], r["item_id"]) for r in found.collect()] == [(0, 1)]
+
+
 def test_a_changed_last_sentence_does_not_hide_a_leak(spark):
     item = prose(1002, 40) + ". Zik zak."
     docs = spark.createDataFrame([(1, f"{prose(5)} {prose(1002, 40)}. Zik other. {prose(6)}"), (2, f"{prose(5)} {prose(1002, 40)}"), (3, prose(7))], "doc_id long, text string")

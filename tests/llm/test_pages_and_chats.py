@@ -67,3 +67,21 @@ def test_chats_read_back(spark):
     assert {k: r["valid"] for k, r in found.items()} == {1: True, 2: False, 3: False, 4: True, None: False}
     assert found[1]["loss"] == "yes " + said and found[4]["loss"] == "".join(str(i) for i in range(1, 1000, 2))
     assert chat.conversation_digests(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("template", [
+    chat.Template(start="[T]", end="[/T]"), chat.Template(start="=-=", after_role=": ", end="-x-"), chat.Template(start="<s>", after_role=":.", end="\n$.*"), chat.CHAT,
+])
+def test_any_marks_read_back(spark, template):
+    marks = [template.start, template.after_role, template.end]
+    parts = [*marks, *(m[:k] for m in marks for k in (1, 2)), *(m[:1] + "\\" + m[1:] for m in marks), "\\", "a", "\n"]
+    said = [a + b + c for a in parts for b in parts for c in parts[:4]]
+    table = spark.createDataFrame([(0, i, s, s[::-1]) for i, s in enumerate(said)], "conv_id long, turn long, role string, text string")
+    done = chat.format_conversations(table, template).select(chat.read_turns(chat.formatted_text("segments"), template).alias("turns")).collect()
+    assert [tuple(t) for t in done[0]["turns"]] == [(s, s[::-1]) for s in said]
+
+
+@pytest.mark.parametrize("marks", [{"end": "x"}, {"end": "==="}, {"start": "a\\b"}, {"after_role": ""}, {"start": "<|a\n"}, {"start": "=-=", "end": "-=-"}])
+def test_marks_that_cannot_be_told_from_text_are_refused(marks):
+    with pytest.raises(ValueError):
+        chat.Template(**marks)

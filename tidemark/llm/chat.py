@@ -11,6 +11,7 @@ chained.  So even one conversation with a large share of all turns is read by ma
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Template:
+    """Marks may be any text without backslashes; the beginning and the end of a turn take at
+    least two characters, the first two unlike, so that a text can be kept from holding them."""
+
     start: str = "<|im_start|>"
     after_role: str = "\n"
     end: str = "<|im_end|>\n"
@@ -35,6 +39,21 @@ class Template:
     #: States in which a conversation may end.
     accepts: tuple[str, ...] = ("assistant",)
 
+    def __post_init__(self):
+        for mark in self.marks:
+            if len(mark) < 2 or mark[0] == mark[1]:
+                raise ValueError(f"a mark begins with two unlike characters, unlike {mark!r}")
+        if not self.after_role or "\\" in self.start + self.after_role + self.end:
+            raise ValueError("marks hold no backslashes, and something must follow the role")
+        for mark, later in ((self.start, self.after_role), (self.start, self.end), (self.after_role, self.end)):
+            if later in mark or any(later.startswith(mark[i:]) for i in range(len(mark))):
+                raise ValueError(f"with a text after it, {mark!r} could be taken for {later!r}")
+
+    @property
+    def marks(self) -> list[str]:
+        """What no text may hold.  A single character after the role is kept out of roles only."""
+        return [self.start, self.end, *([self.after_role] if len(self.after_role) > 1 else [])]
+
     @property
     def states(self) -> list[str]:
         return list(self.follows)
@@ -46,24 +65,31 @@ class Template:
 
 
 CHAT = Template()
-LINE_IN_ROLE = "<|nl|>"
 
 
-def escape(text: Column) -> Column:
-    """Puts a backslash into every ``<|``, and one more where some are already there."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+def _between(template: Template, backslash: str) -> str:
+    """A pattern for the place between a mark's first two characters, where a backslash goes;
+    any number of them may be there already."""
+    pairs = sorted({mark[:2] for mark in template.marks})
+    return "|".join(f"(?<={re.escape(a)}){backslash}(?=\\\\*{re.escape(b)})" for a, b in pairs)
+
+
+def escape(text: Column, template: Template = CHAT) -> Column:
+    """Parts the first two characters of every mark by a backslash, or by one more."""
+    return F.regexp_replace(text, _between(template, ""), r"\\")
 
 
-def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
+def unescape(text: Column, template: Template = CHAT) -> Column:
+    return F.regexp_replace(text, _between(template, r"\\"), "")
 
 
 def _segments(turn: Column, template: Template) -> Column:
-    role = F.replace(escape(turn["role"]), F.lit("\n"), F.lit(LINE_IN_ROLE))
+    # A role can't hold the beginning of a turn, so this stands for what follows a role.
+    role = F.replace(escape(turn["role"], template), F.lit(template.after_role), F.lit(template.start))
     trained = turn["role"].isin(*template.loss_roles)
     return F.array(
         F.struct(F.concat(F.lit(template.start), role, F.lit(template.after_role)).alias("text"), F.lit(False).alias("loss")),
-        F.struct(escape(turn["text"]).alias("text"), trained.alias("loss")),
+        F.struct(escape(turn["text"], template).alias("text"), trained.alias("loss")),
         F.struct(F.lit(template.end).alias("text"), F.lit(False).alias("loss")),
     )
 
@@ -105,21 +131,22 @@ def formatted_text(segments: Column | str) -> Column:
     return F.array_join(F.transform(segments, lambda s: s["text"]), "")
 
 
-def loss_text(segments: Column | str) -> Column:
+def loss_text(segments: Column | str, template: Template = CHAT) -> Column:
     """All text that is trained on, as it was before escaping."""
-    return F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
+    return F.array_join(F.transform(F.filter(segments, lambda s: s["loss"]), lambda s: unescape(s["text"], template)), "")
 
 
 def read_turns(formatted: Column | str, template: Template = CHAT) -> Column:
     """The turns (role, text) of a formatted conversation."""
-    parts = F.split(formatted, template.end.replace("|", r"\|"))  # what follows the last end is empty
+    parts = F.split(formatted, rf"\Q{template.end}\E")  # what follows the last end is empty
     parts = F.slice(parts, 1, F.size(parts) - 1)
 
     def turn(part: Column) -> Column:
-        head = F.substring_index(part, template.after_role, 1)
-        role = F.substr(head, F.lit(len(template.start) + 1))
-        text = F.substr(part, F.length(head) + len(template.after_role) + 1)
-        return F.struct(unescape(F.replace(role, F.lit(LINE_IN_ROLE), F.lit("\n"))).alias("role"), unescape(text).alias("text"))
+        part = F.substr(part, F.lit(len(template.start) + 1))
+        role = F.substring_index(part, template.after_role, 1)
+        text = F.substr(part, F.length(role) + len(template.after_role) + 1)
+        role = F.replace(role, F.lit(template.start), F.lit(template.after_role))
+        return F.struct(unescape(role, template).alias("role"), unescape(text, template).alias("text"))
 
     return F.transform(parts, turn)
 
@@ -128,7 +155,7 @@ def conversation_digests(turns: DataFrame, template: Template = CHAT) -> DataFra
     """Formats ``turns`` and sums up what can be read back from the result: the turns, the
     text that is trained on, and the length of it all."""
     done = format_conversations(turns, template).withColumn("formatted", formatted_text("segments"))
-    done = done.withColumns({"read": read_turns("formatted", template), "trained": loss_text("segments")})
+    done = done.withColumns({"read": read_turns("formatted", template), "trained": loss_text("segments", template)})
     told = F.array_join(F.transform("read", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return done.select(
         "conv_id",

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STEP = 32  # a passage has two steps, and half of it is also in the next
-LEAST_TERMS = 3
+LEAST_TERMS = 3  # in a passage, unless a short item needs fewer
 WORD = re.compile(r"\w+")
 LEAKS = "array<struct<item_id: long, cosine: double, overlap: double>>"
 
@@ -61,6 +61,15 @@ class Item:
         return cls(item_id, words_of(text), words_of(answer))
 
 
+def least_terms(items: list[Item], min_overlap: float) -> int:
+    """How many different terms a passage has at least if it holds one of the items."""
+    least = LEAST_TERMS
+    for item in items:
+        held = np.cumsum([n for _, n in Counter(item.words).most_common(LEAST_TERMS)])
+        least = min(least, int(np.searchsorted(held, min_overlap * len(item.words))) + 1)
+    return least
+
+
 @dataclass(frozen=True)
 class Passages:
     """Of the passages of some texts that have terms enough: text, first step and terms."""
@@ -72,7 +81,7 @@ class Passages:
     held: list[np.ndarray]  # by text, all terms in it
 
     @classmethod
-    def of(cls, texts: pd.Series, terms: dict[str, int]) -> Passages:
+    def of(cls, texts: pd.Series, terms: dict[str, int], least: int = LEAST_TERMS) -> Passages:
         found, places, base, firsts, held = [], [], 0, [], []
         for text in texts:
             words = words_of(text)
@@ -80,7 +89,7 @@ class Passages:
             own = np.fromiter(map(terms.get, words, repeat(-1)), np.int64, len(words))
             at = np.flatnonzero(own >= 0)
             held.append(np.unique(own[at]))
-            if len(at) >= LEAST_TERMS:
+            if len(at) >= least:
                 places.append(at // STEP + base + 1)
                 found.append(own[at])
             base += len(words) // STEP + 2  # no passage reaches into the next text
@@ -92,7 +101,7 @@ class Passages:
         passage, term = keys // len(terms), keys % len(terms)
         starts = np.flatnonzero(np.diff(passage, prepend=-1))
         sizes = np.diff(starts, append=len(passage))
-        enough = sizes >= LEAST_TERMS
+        enough = sizes >= least
         kept = np.repeat(enough, sizes)
         starts, sizes = starts[enough], sizes[enough]
         text = np.searchsorted(firsts, passage[starts], side="right") - 1
@@ -150,6 +159,7 @@ class Searcher:
     repeats: np.ndarray  # terms by items: how often each item says each term
     min_cosine: float
     min_overlap: float
+    least: int  # terms of a passage
 
     @classmethod
     def fit(cls, texts: DataFrame, items: list[Item], min_cosine: float, min_overlap: float, rank: int = 32) -> Searcher:
@@ -165,14 +175,14 @@ class Searcher:
 
         counts = {r[0]: r[1] for r in texts.mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n")).collect()}
         names, weights = choose_terms(items, counts.pop(None, 0), counts)
-        terms = {w: i for i, w in enumerate(names)}
+        terms, least = {w: i for i, w in enumerate(names)}, least_terms(items, min_overlap)
         directions = np.random.default_rng(7).standard_normal((len(names), rank + 8))
         weighted = directions * weights[:, None]
 
         def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(weighted)
             for batch in batches:
-                passages = Passages.of(batch["text"], terms)
+                passages = Passages.of(batch["text"], terms, least)
                 if len(passages.starts):
                     sizes = np.diff(passages.starts, append=len(passages.terms))
                     rows = np.repeat(passages.project(weighted), sizes, axis=0)
@@ -196,12 +206,12 @@ class Searcher:
         missing = queries - queries @ space @ space.T
         left, size, right = np.linalg.svd(missing, full_matrices=False)
         space = np.hstack([space, right[size > 1e-6].T])
-        return cls(items, terms, (space * weights[:, None]).astype(np.float32), (queries @ space).astype(np.float32), term_repeats(items, terms), min_cosine, min_overlap)
+        return cls(items, terms, (space * weights[:, None]).astype(np.float32), (queries @ space).astype(np.float32), term_repeats(items, terms), min_cosine, min_overlap, least)
 
     def find(self, texts: pd.Series) -> list[dict[int, tuple[float, float]]]:
         """By text, the items found: item id, cosine and share of its words."""
         found: list[dict[int, tuple[float, float]]] = [{} for _ in texts]
-        passages = Passages.of(texts, self.terms)
+        passages = Passages.of(texts, self.terms, self.least)
         words: tuple[int, list[str], set[str]] = (-1, [], set())
         sizes = np.array([len(x.words) for x in self.items])
         others = sizes - self.repeats.sum(axis=0, dtype=np.int64)  # words that aren't terms
