@@ -245,10 +245,11 @@ def dealer_only_exclusion(t: Tables, h: Histories, cfg: SupervisionConfig = DEFA
 def _not_excluded(df: DataFrame, excluded: DataFrame, schedule: Schedule) -> DataFrame:
     """Null-aware ``inn NOT IN (excluded inns of the row's run)``: a NULL inn passes only in
     runs whose exclusion list is empty."""
-    kept = df.join(excluded, ["inn", RUN], "left_anti")
     if schedule.size == 1:
         # One run: whether its list is empty is a single scalar, evaluated once.
+        kept = df.join(excluded.select("inn"), "inn", "left_anti")
         return kept.where(F.col("inn").isNotNull() | ~excluded.exists())
+    kept = df.join(excluded, ["inn", RUN], "left_anti")
     busy_runs = excluded.select(RUN).distinct().withColumn("_busy", F.lit(True))
     kept = kept.join(busy_runs, RUN, "left")
     return kept.where(F.col("inn").isNotNull() | F.col("_busy").isNull()).drop("_busy")
@@ -322,9 +323,9 @@ def minimum_funds_series(t: Tables, h: Histories, schedule: Schedule, cfg: Super
     return _capital_series(t.min_funds, t, h, schedule, cfg, line_filter=False, excluded=excluded)
 
 
-def client_count_series(t: Tables, h: Histories, schedule: Schedule, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
-    """Client counts per firm, activity and date.  Distinct counts are summed, so equal
-    counts collapse before the sum.  Columns ``_run, dates, trg_name, inn, name, value``."""
+def distinct_client_counts(t: Tables, h: Histories, schedule: Schedule, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
+    """The distinct client counts filed per firm, activity and date: ``_run, dates, inn, name,
+    trg_name, _v``."""
     names = dict(cfg.activities)
     metric = None
     for activity, name in cfg.activities:
@@ -339,10 +340,15 @@ def client_count_series(t: Tables, h: Histories, schedule: Schedule, cfg: Superv
     at = schedule.lookup_date(F.col("dates"))
     r = join_as_of(r, h.company, [("inn", "inn")], at, take={"id": "_cid", "name": "name"})
     r = _licensed(r, h, cfg.client_licences, at, id_col="_cid")
-    tuples = r.select(
+    return r.select(
         RUN, "dates", "inn", "name", metric.alias("trg_name"), F.coalesce(F.col("clients"), F.lit(0)).alias("_v")
     ).distinct()
-    return tuples.groupBy(RUN, "dates", "trg_name", "inn", "name").agg(F.sum("_v").cast("bigint").alias("value"))
+
+
+def client_count_series(t: Tables, h: Histories, schedule: Schedule, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
+    """Client counts per firm, activity and date.  Distinct counts are summed, so equal
+    counts collapse before the sum.  Columns ``_run, dates, trg_name, inn, name, value``."""
+    return distinct_client_counts(t, h, schedule, cfg).groupBy(RUN, "dates", "trg_name", "inn", "name").agg(F.sum("_v").cast("bigint").alias("value"))
 
 
 # ---------------------------------------------------------------------------------------
