@@ -28,8 +28,8 @@ def test_near_duplicates_go_however_the_documents_are_split(spark, scratch, monk
 
 
 def test_stages_keep_clean_documents_and_all_columns(spark, scratch):
-    plain = [f"clean words {i} about river {i * 7} and stone {i * 13} under cloud {i * 31}" for i in range(40)]
-    bad = [f"vile grubsnout {i} says grubsnout to lake {i * 5} and hill {i * 17}" for i in range(20)]
+    told = lambda i: f"words {i} about river {i * 7} and stone {i * 13} under cloud {i * 31}"
+    plain, bad = [told(i) for i in range(40)], [f"grubsnout {told(i)} grubsnout" for i in range(40, 60)]
     item = "which lantern did the quiet miller carry over seven frozen bridges"
     texts = [*plain, *bad, f"well {item} indeed", plain[3], None, "", "zanzibar quokka"]
     rows = [(i, text, i, -i, str(i)) for i, text in enumerate(texts)]
@@ -40,6 +40,8 @@ def test_stages_keep_clean_documents_and_all_columns(spark, scratch):
     for name, stage in corpus_pipeline.STAGES[:3]:
         left = materialize(stage(spark, left, scratch), f"{scratch}/{name}")
         assert left.schema == docs.schema
+        if name == "toxicity":
+            assert sorted(r["doc_id"] for r in left.collect()) == [*range(40), *range(60, 65)]
     found = sorted(tuple(r) for r in left.collect())
     assert set(found) <= set(rows)
     assert [r[0] for r in found] == [*range(40), 62]
