@@ -64,6 +64,11 @@ def test_links_equal_all_pairs(spark, distance):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_fingerprints_at_their_anchors_are_not_gathered_in_the_driver(spark):
+    plan = simhash.linked_fingerprints(spark.range(100).toDF("fingerprint"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates(docs, none):
     found = simhash.near_duplicates(docs).collect()
     assert len(found) == docs.count()

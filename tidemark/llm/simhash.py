@@ -94,7 +94,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = 2) -> DataF
     if not 0 <= max_distance <= 3:
         raise ValueError("max_distance must be from 0 to 3")
     home = _at_anchors(fingerprints, 1, "a")
-    near = _at_anchors(fingerprints, 2, "b")
+    # Up to 32 rows for each fingerprint, which Spark's size estimate doesn't count: it would take a
+    # large table for a small one and gather it in the driver to broadcast it.
+    near = _at_anchors(fingerprints, 2, "b").hint("merge")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance
     return home.join(near, ["half", "anchor"]).where((F.col("a") < F.col("b")) & close).select("a", "b")
 
