@@ -230,11 +230,34 @@ def build_history(
     version was opened: ``initial``, ``new``, ``changed``, ``reopened`` or ``deleted``
     (for tombstones).
     """
-    key, tracked = spec.key, list(spec.tracked)
     timeline, li = key_timeline(snapshots, spec, every_load=False, loads=loads)
     # Written first: planning the comparisons below on top of the timeline's own plan takes
     # far longer than the work itself.
     timeline = materialize(timeline, f"{new_workspace(snapshots.sparkSession, 'timeline')}/{spec.table}")
+    return _versions(timeline, [r["_load"] for r in li.orderBy("_li").collect()], spec, with_reason)
+
+
+def build_history_from_spans(rows: DataFrame, spec: Versioned, loads: Sequence[datetime]) -> DataFrame:
+    """The history that :func:`build_history` gives, from rows that each stand for a span of
+    successive loads: those numbered ``_first`` to ``_last`` (from 0) in ``loads``."""
+    key = spec.key
+    rows = rows.where(F.col(key).isNotNull()).select(key, *spec.tracked, "_first", "_last")
+    # A key's state can only change at a load where one of its spans begins or has just ended.
+    turns = F.filter(F.array(F.col("_first"), F.col("_last") + 1), lambda k: k < len(loads))
+    turns = rows.select(key, F.explode(turns).alias("_li")).distinct()
+    by_key = turns.groupBy(key).agg(F.collect_list("_li").alias("_turns"))
+    held = F.filter("_turns", lambda k: k.between(F.col("_first"), F.col("_last")))
+    held = rows_per_load(rows.join(by_key, key).withColumn("_li", F.explode(held)), spec, [key, "_li"])
+    kind = F.when(F.col("_n").isNull(), ABSENT).when(F.col("_n") > 1, QUARANTINED).otherwise(PRESENT)
+    states = turns.join(held, [key, "_li"], "left").withColumn("_kind", kind)
+    timeline = states.select(key, "_li", "_kind", *[F.when(F.col("_kind") == PRESENT, F.col(c)).alias(c) for c in spec.tracked])
+    timeline = materialize(timeline, f"{new_workspace(rows.sparkSession, 'timeline')}/{spec.table}")
+    return _versions(timeline, loads, spec)
+
+
+def _versions(timeline: DataFrame, loads: Sequence[datetime], spec: Versioned, with_reason: bool = False) -> DataFrame:
+    """The versions that a timeline of states opens and closes."""
+    key, tracked = spec.key, list(spec.tracked)
     by_key = Window.partitionBy(key).orderBy("_li")
     before = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -260,7 +283,7 @@ def build_history(
         *[F.when(is_tomb, F.lag(c).over(by_key)).otherwise(F.col(c)).alias(c) for c in tracked],
     )
     # Load times are looked up by number, not joined: there are far fewer loads than versions.
-    times = F.array(*(ts_lit(r["_load"]) for r in li.orderBy("_li").collect())).cast("array<timestamp_ntz>")
+    times = F.array(*map(ts_lit, loads)).cast("array<timestamp_ntz>")
     out = versions.withColumns({"effective_from": F.get(times, F.col("_li")), "_end": minus_second(F.get(times, F.col("_next_li")))})
     cols = [
         key,

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import end_ts, now, ts_lit
 from tidemark.operators import history as H
 from tidemark.plans import supervision as S
+from tidemark.plans.backfill import each_run, report_spans
 from tidemark.plans.config import DEFAULT, SupervisionConfig
 from tidemark.plans.inputs import prepared
 from tidemark.schemas import DIMENSIONS, REPORT_COLUMNS, REPORT_HISTORY_V, Versioned
@@ -293,7 +294,7 @@ def run_schedule(t: S.Tables, first_run: datetime = FIRST_RUN, upto: datetime |
 
 def report_backfill(t: S.Tables, h: S.Histories, schedule: S.Schedule, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
     """Every run's report in one plan, each stamped with its run time."""
-    return S.trigger_report(t, h, as_of=None, schedule=schedule, cfg=cfg)
+    return each_run(report_spans(t, h, schedule, cfg), schedule)
 
 
 def report_history_from_runs(spark: SparkSession, reports: DataFrame, schedule: S.Schedule) -> DataFrame:
@@ -303,6 +304,21 @@ def report_history_from_runs(spark: SparkSession, reports: DataFrame, schedule:
     return H.build_history(reports, REPORT_HISTORY_V, loads=loads)
 
 
+def report_history_from_spans(spans: DataFrame, schedule: S.Schedule) -> DataFrame:
+    """The same history from the rows of :func:`report_spans`, without repeating them for each run."""
+    return H.build_history_from_spans(spans, REPORT_HISTORY_V, schedule.run_times)
+
+
+def quarantined_reports(spans: DataFrame, schedule: S.Schedule) -> DataFrame:
+    """The report rows that each run keeps out of the report history, with the reason."""
+    by_key = Window.partitionBy(REPORT_HISTORY_V.key)
+    earlier = by_key.orderBy("_first", "_last").rowsBetween(Window.unboundedPreceding, -1)
+    # Rows of a key can only conflict in a run where their spans meet.
+    meets = spans.withColumn("_meets", F.coalesce(F.max("_last").over(earlier) >= F.col("_first"), F.lit(False)))
+    suspects = meets.withColumn("_meets", F.max("_meets").over(by_key)).where(F.col("_meets") | F.col(REPORT_HISTORY_V.key).isNull())
+    return H.quarantined_rows(each_run(suspects, schedule), REPORT_HISTORY_V)
+
+
 def seed_store(spark: SparkSession, t: S.Tables, h: S.Histories, root: str, upto: datetime, cfg: SupervisionConfig = DEFAULT) -> dict:
     """Publish the state that the first run and the monthly runs up to ``upto`` leave
     behind, computed in one pass instead of run by run."""
@@ -320,10 +336,11 @@ def seed_store(spark: SparkSession, t: S.Tables, h: S.Histories, root: str, upto
         segments[spec.table] = write_history(store, state, spec, H.build_history(snaps, spec), last_run, [])
         hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
     materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
-    reports = materialize(report_backfill(t, h, schedule, cfg), f"{sp}/_backfill")
-    materialize(reports.where(F.col("update_date") == ts_lit(last_run)), f"{sp}/report")
+    spans = materialize(report_spans(t, h, schedule, cfg), f"{sp}/_backfill")
+    in_last = spans.where(F.col("_last") == schedule.size - 1).withColumn("_first", F.col("_last"))
+    materialize(each_run(in_last, schedule), f"{sp}/report")
     segments[REPORT_HISTORY_V.table] = write_history(
-        store, state, REPORT_HISTORY_V, report_history_from_runs(spark, reports, schedule), last_run, []
+        store, state, REPORT_HISTORY_V, report_history_from_spans(spans, schedule), last_run, []
     )
     hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
     first = register_watermarks(None, spark, [s.watermark_name for s in HISTORY_TABLES], schedule.run_times[0])
@@ -406,9 +423,9 @@ def trigger_history(spark: SparkSession, folder: str) -> DataFrame:
     t, h = prepared(spark, folder)
     schedule = run_schedule(t)
     base = new_workspace(spark, "trigger-history")
-    reports = materialize(report_backfill(t, h, schedule), f"{base}/reports")
-    materialize(H.quarantined_rows(reports, REPORT_HISTORY_V), f"{base}/quarantine")
-    return materialize(report_history_from_runs(spark, reports, schedule), f"{base}/history")
+    spans = materialize(report_spans(t, h, schedule), f"{base}/reports")
+    materialize(quarantined_reports(spans, schedule), f"{base}/quarantine")
+    return materialize(report_history_from_spans(spans, schedule), f"{base}/history")
 
 
 def restatements(history: DataFrame) -> DataFrame:

@@ -445,8 +445,13 @@ def enrich_attributes(pairs: DataFrame, t: Tables, h: Histories, schedule: Sched
         take={"curator": "_curator", "department": "_department", "other_dep": "_other_dep"}, how="left",
     )
     a = join_as_of(a, h.categories, [("inn", "inn")], F.col("dates"), take={"category": "_category"}, how="left", live_only=False)
-    a = credit_sign(a, t.credit_org, cfg)
-    return a.select(
+    return labelled(a, t, cfg).distinct()
+
+
+def labelled(pairs: DataFrame, t: Tables, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
+    """Pairs with their firm's curator, department and category, or the defaults, the credit sign
+    and the constant labels."""
+    return credit_sign(pairs, t.credit_org, cfg).select(
         RUN, "dates", "inn", "name", "trg_name", "trg_wasvalue", "trg_nowvalue",
         F.lit(cfg.period).alias("period"),
         F.lit(cfg.views).alias("views"),
@@ -454,7 +459,7 @@ def enrich_attributes(pairs: DataFrame, t: Tables, h: Histories, schedule: Sched
         F.coalesce("_department", "_other_dep", F.lit(cfg.default_department)).alias("department"),
         F.coalesce("_category", F.lit(cfg.default_category)).alias("category"),
         "sign",
-    ).distinct()
+    )
 
 
 def route(category: Column, department: Column, metric: Column, cfg: SupervisionConfig = DEFAULT) -> Column:
