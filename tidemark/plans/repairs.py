@@ -12,6 +12,7 @@ from tidemark.operators import history as H
 from tidemark.operators import late_loads as L
 from tidemark.plans import runs
 from tidemark.plans import supervision as S
+from tidemark.plans.backfill import each_run, report_spans
 from tidemark.plans.config import DEFAULT, SupervisionConfig
 from tidemark.plans.inputs import load_times_of, prepared
 from tidemark.plans.reporting import REPORT_AS_OF
@@ -134,8 +135,10 @@ def restatement_reasons(t: S.Tables, h: S.Histories, schedule: S.Schedule, repor
     }
     restated = materialize(restated_rows(history), f"{work}/restated")
     key = ["trg_num", "restated_at"]
+    keys = restated.select("trg_num").distinct()
     stacked = None
     for name, rows in parts.items():
+        rows = rows.join(keys, "trg_num", "left_semi")  # before rows are repeated for each run
         rows = rows.select("restated_at", *REPORT_ROW, F.lit(name).alias("_part")).join(restated.select(*key), key, "left_semi")
         stacked = rows if stacked is None else stacked.unionByName(rows)
     has = lambda name: F.max(F.col("_part") == name)
@@ -151,9 +154,9 @@ def report_restatement_reasons(spark: SparkSession, folder: str) -> DataFrame:
     t, h = prepared(spark, folder)
     schedule = runs.run_schedule(t)
     base = new_workspace(spark, "restatements")
-    reports = materialize(runs.report_backfill(t, h, schedule), f"{base}/reports")
-    history = materialize(runs.report_history_from_runs(spark, reports, schedule), f"{base}/history")
-    return restatement_reasons(t, h, schedule, reports, history)
+    spans = materialize(report_spans(t, h, schedule), f"{base}/reports")
+    history = materialize(runs.report_history_from_spans(spans, schedule), f"{base}/history")
+    return restatement_reasons(t, h, schedule, each_run(spans, schedule), history)
 
 
 # --- what was known when -------------------------------------------------------------------
