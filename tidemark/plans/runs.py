@@ -103,13 +103,15 @@ class Store:
 
 def write_history(store: Store, state: str, spec: Versioned, history: DataFrame, as_of: datetime, segments: list[str]) -> list[str]:
     """Write a history as (new closed segment, open table); returns the segment list.  The
-    history is computed once, written whole to a work folder of the state, and split from
-    there."""
+    history is computed once, written whole to a work folder of the state, split from there,
+    and the work folder deleted."""
     is_open = F.col("effective_to") == end_ts()
-    whole = materialize(history.select(*spec.history_columns), f"{store.state_path(state)}/_work/{spec.table}")
+    work = f"{store.state_path(state)}/_work/{spec.table}"
+    whole = materialize(history.select(*spec.history_columns), work)
     materialize(whole.where(is_open), f"{store.state_path(state)}/open/{spec.table}")
     seg = store.segment_path(spec.table, as_of)
     materialize(whole.where(~is_open), seg)
+    fs.delete_own(store.spark, work)
     return [*segments, seg]
 
 

@@ -10,6 +10,8 @@ real file sizes for its join decisions.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +32,27 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps a query's shuffle files until the driver happens to collect garbage, so
+    a job of many steps would hold those of all steps at once."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at a new ``path`` and return it read back (lineage cut)."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write ``df`` as Parquet at a new ``path`` and return it read back (lineage cut).  The write's
+    shuffle files are deleted when it ends."""
+    with _shuffles_freed(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
