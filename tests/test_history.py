@@ -209,3 +209,11 @@ def test_empty_history_has_the_columns_and_types_of_a_real_one(spark):
     empty = H.empty_history(snapshot, SPEC)
     types = lambda df: [(f.name, f.dataType) for f in df.schema.fields]
     assert empty.isEmpty() and types(empty) == types(H.initial_history(snapshot, SPEC)) and empty.columns == SPEC.history_columns
+
+
+def test_snapshots_are_not_gathered_in_the_driver(spark):
+    snapshots = loads_df(spark, [(T1, [(1, "a")]), (T2, [(1, "b")])])
+    for rows in (H.key_timeline(snapshots, SPEC)[0], H.classify_changes(snapshots, SPEC), H.diff_neighbouring_loads(snapshots, SPEC)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join Inner" in line]
+        assert joins and all("strategy=broadcast" in line for line in joins)  # the list of loads, named by a hint

@@ -60,8 +60,9 @@ def load_index(snapshots: DataFrame, load_col: str = "update_date", loads: DataF
     """Number the distinct load times in order: columns ``(_li, _load)``, ``_li`` from 0.
 
     Loads are a control list that grows by one row per run (monthly), so the list is read
-    to the driver and turned into a small local table.  ``loads`` may list the loads explicitly (column
-    ``_load``), for example when a load can be empty.
+    to the driver and turned into a small local table.  Joins must name it as the side to broadcast:
+    Spark doesn't know its size and would rather send the snapshots through the driver.  ``loads`` may
+    list the loads explicitly (column ``_load``), for example when a load can be empty.
     """
     src = loads if loads is not None else snapshots.select(F.col(load_col).alias("_load"))
     times = [
@@ -176,7 +177,7 @@ def key_timeline(
     max_li = li.count() - 1
     # Number the loads first (a join with the small load table), then reduce each key and
     # load to one row; aggregating first and joining afterwards made a far slower plan.
-    numbered = snapshots.join(li.withColumnRenamed("_load", spec.load_col), spec.load_col)
+    numbered = snapshots.join(F.broadcast(li.withColumnRenamed("_load", spec.load_col)), spec.load_col)
     rows = rows_per_load(numbered, spec, [key, "_li"])
     by_key = Window.partitionBy(key).orderBy("_li")
     rows = (
@@ -440,7 +441,7 @@ def classify_changes(snapshots: DataFrame, spec: Versioned, loads: DataFrame | N
         .when((open_kind == ABSENT) & (kind == PRESENT), F.lit("reopened"))
     )
     out = t.where(F.col("_li") > 0).select(key, "_li", change.alias("change")).where(F.col("change").isNotNull())
-    return out.join(li, "_li").select(
+    return out.join(F.broadcast(li), "_li").select(
         F.col("_load").cast("timestamp_ntz").alias("update_date"), key, "change"
     )
 
@@ -468,7 +469,7 @@ def diff_neighbouring_loads(snapshots: DataFrame, spec: Versioned, loads: DataFr
         .when((kind == PRESENT) & (pk == PRESENT) & ~equal, F.lit("changed"))
     )
     out = t.where(F.col("_li") > 0).select(key, "_li", change.alias("change")).where(F.col("change").isNotNull())
-    return out.join(li, "_li").select(F.col("_load").cast("timestamp_ntz").alias("update_date"), key, "change")
+    return out.join(F.broadcast(li), "_li").select(F.col("_load").cast("timestamp_ntz").alias("update_date"), key, "change")
 
 
 def integrity_violations(history: DataFrame, key: str, table_name: str) -> DataFrame:
