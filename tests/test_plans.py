@@ -3,7 +3,8 @@ and reads only the columns it uses."""
 
 from __future__ import annotations
 
-from tidemark.plans import reporting
+from tidemark.plans import reporting, supervision
+from tidemark.plans.inputs import prepared
 
 
 def _plan(df) -> str:
@@ -21,3 +22,12 @@ def test_filings_scan_reads_only_needed_columns(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "own_funds" in line and "ReadSchema" in line]
     assert scans and all("received_at" not in s for s in scans)
+
+
+def test_report_rows_are_dealt_out_before_repeated_ones_are_dropped(spark, small):
+    t, h = prepared(spark, small)
+    rows = supervision.stages(t, h, supervision.Schedule.everything()).enriched
+    plan = _plan(rows)
+    # read from the result down, the first shuffle is the one that deals the rows out
+    first = next(line for line in plan.splitlines() if "Exchange" in line)
+    assert "REPARTITION_BY_COL" in first

@@ -445,7 +445,9 @@ def enrich_attributes(pairs: DataFrame, t: Tables, h: Histories, schedule: Sched
         take={"curator": "_curator", "department": "_department", "other_dep": "_other_dep"}, how="left",
     )
     a = join_as_of(a, h.categories, [("inn", "inn")], F.col("dates"), take={"category": "_category"}, how="left", live_only=False)
-    return labelled(a, t, cfg).distinct()
+    # Dealt out first: otherwise each task would hold its distinct rows with all their texts in memory
+    # before the shuffle, where its share grows with the input.
+    return labelled(a, t, cfg).repartition("dates", "inn", "name", "trg_name").distinct()
 
 
 def labelled(pairs: DataFrame, t: Tables, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
