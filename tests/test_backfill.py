@@ -1,5 +1,7 @@
 """Reports of many runs at once: rows stand for spans of runs."""
 
+import random
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -40,3 +42,16 @@ def test_history_from_spans(spark):
     each = each.withColumn("update_date", F.get(F.array(*map(F.lit, loads)), F.col("_k")).cast("timestamp_ntz"))
     got, want = H.build_history_from_spans(spans, COMPANY_V, loads), H.build_history(each, COMPANY_V)
     assert got.count() == 8 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_merged_spans_cover_the_same_runs_without_grouping(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["a", "b", None]), rnd.choice([1, None]), first, first + rnd.randrange(3)) for first in (rnd.randrange(30) for _ in range(40))]
+    merged = backfill.merge_spans(spark.createDataFrame(rows, "name string, value int, _first int, _last int"))
+    assert "Aggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+    want = []
+    for row in {r[:2] for r in rows}:
+        runs_ = {k for r in rows if r[:2] == row for k in range(r[2], r[3] + 1)}
+        firsts = sorted(k for k in runs_ if k - 1 not in runs_)
+        want += [(*row, first, next(k for k in range(first, 99) if k + 1 not in runs_)) for first in firsts]
+    assert Counter(map(tuple, merged.collect())) == Counter(want)

@@ -36,11 +36,13 @@ def _seen(facts: DataFrame, schedule: S.Schedule) -> DataFrame:
 def merge_spans(rows: DataFrame) -> DataFrame:
     """Distinct rows, each with spans that don't meet."""
     row = [c for c in rows.columns if c not in SPAN]
-    order = Window.partitionBy(*row).orderBy(*SPAN)
+    whole = Window.partitionBy(*row)
+    order = whole.orderBy(*SPAN)
+    # Only windows over the same order: grouping would hold every distinct row in memory.
     reach = F.max("_last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = rows.withColumn("_new", (reach.isNull() | (F.col("_first") > reach + 1)).cast("int"))
-    rows = rows.withColumn("_part", F.sum("_new").over(order))
-    return rows.groupBy(*row, "_part").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")).drop("_part")
+    starts = rows.withColumns({"_reach": reach, "_end": F.max("_last").over(whole)}).where("_reach IS NULL OR _first > _reach + 1")
+    # A merged span reaches as far as the spans before the next one do.
+    return starts.select(*row, "_first", F.coalesce(F.lead("_reach").over(order), "_end").alias("_last"))
 
 
 def _valid_times(history: DataFrame, key: str) -> DataFrame:
