@@ -241,17 +241,20 @@ def build_history(
 def build_history_from_spans(rows: DataFrame, spec: Versioned, loads: Sequence[datetime]) -> DataFrame:
     """The history that :func:`build_history` gives, from rows that each stand for a span of
     successive loads: those numbered ``_first`` to ``_last`` (from 0) in ``loads``."""
-    key = spec.key
-    rows = rows.where(F.col(key).isNotNull()).select(key, *spec.tracked, "_first", "_last")
-    # A key's state can only change at a load where one of its spans begins or has just ended.
-    turns = F.filter(F.array(F.col("_first"), F.col("_last") + 1), lambda k: k < len(loads))
-    turns = rows.select(key, F.explode(turns).alias("_li")).distinct()
-    by_key = turns.groupBy(key).agg(F.collect_list("_li").alias("_turns"))
+    key, tracked = spec.key, list(spec.tracked)
+    rows = rows.where(F.col(key).isNotNull()).select(key, *tracked, "_first", "_last", (F.col("_last") + 1).alias("_after"))
+    # A key's state can only change at a load where one of its spans begins or has just ended.  Rows
+    # are dealt out by key once: the window and the grouping below share that shuffle.
+    by_key = Window.partitionBy(key)
+    turns = F.array_union(F.collect_set("_first").over(by_key), F.collect_set("_after").over(by_key))
     held = F.filter("_turns", lambda k: k.between(F.col("_first"), F.col("_last")))
-    held = rows_per_load(rows.join(by_key, key).withColumn("_li", F.explode(held)), spec, [key, "_li"])
-    kind = F.when(F.col("_n").isNull(), ABSENT).when(F.col("_n") > 1, QUARANTINED).otherwise(PRESENT)
-    states = turns.join(held, [key, "_li"], "left").withColumn("_kind", kind)
-    timeline = states.select(key, "_li", "_kind", *[F.when(F.col("_kind") == PRESENT, F.col(c)).alias(c) for c in spec.tracked])
+    at = F.explode(F.concat(held, F.filter(F.array("_after"), lambda k: k < len(loads))))
+    rows = rows.withColumn("_turns", turns).withColumn("_li", at)
+    row = F.when(F.col("_li") <= F.col("_last"), F.struct(*tracked))
+    states = rows.groupBy(key, "_li").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    same = all_equal_null_safe([F.col(f"_lo.{c}") for c in tracked], [F.col(f"_hi.{c}") for c in tracked])
+    kind = F.when(F.col("_lo").isNull(), ABSENT).when(same, PRESENT).otherwise(QUARANTINED)
+    timeline = states.withColumn("_kind", kind).select(key, "_li", "_kind", *[F.when(F.col("_kind") == PRESENT, F.col(f"_lo.{c}")).alias(c) for c in tracked])
     timeline = materialize(timeline, f"{new_workspace(rows.sparkSession, 'timeline')}/{spec.table}")
     return _versions(timeline, loads, spec)
 

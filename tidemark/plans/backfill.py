@@ -18,6 +18,7 @@ from tidemark.operators.temporal import join_as_of, join_prior_period, join_same
 from tidemark.plans import supervision as S
 from tidemark.plans.config import DEFAULT, SupervisionConfig
 from tidemark.schemas import MONEY, REPORT_COLUMNS
+from tidemark.session import materialize, new_workspace
 
 SPAN = ["_first", "_last"]
 OTHER_SPAN = {"_first": "_other_first", "_last": "_other_last"}
@@ -165,9 +166,12 @@ def report_spans(t: S.Tables, h: S.Histories, schedule: S.Schedule, cfg: Supervi
     if list(schedule.load_times) != sorted(schedule.load_times):
         raise ValueError("load times must ascend")
     excluded = _excluded(t, h, schedule, cfg)
-    own = _capital_series(t.own_funds, t, h, schedule, cfg, True, excluded)
-    minimum = _capital_series(t.min_funds, t, h, schedule, cfg, False, excluded)
-    clients = _client_series(t, h, schedule, cfg)
+    # Written first: the pairs below read each series two or three times, and would derive it from
+    # the filings each time.
+    work = new_workspace(t.own_funds.sparkSession, "series")
+    own = materialize(_capital_series(t.own_funds, t, h, schedule, cfg, True, excluded), f"{work}/own_funds")
+    minimum = materialize(_capital_series(t.min_funds, t, h, schedule, cfg, False, excluded), f"{work}/min_funds")
+    clients = materialize(_client_series(t, h, schedule, cfg), f"{work}/client_counts")
 
     def reported(series: DataFrame) -> DataFrame:
         return series.where(F.col("dates") > ts_lit(cfg.cutoff))

@@ -313,11 +313,13 @@ def report_history_from_spans(spans: DataFrame, schedule: S.Schedule) -> DataFra
 
 def quarantined_reports(spans: DataFrame, schedule: S.Schedule) -> DataFrame:
     """The report rows that each run keeps out of the report history, with the reason."""
-    by_key = Window.partitionBy(REPORT_HISTORY_V.key)
-    earlier = by_key.orderBy("_first", "_last").rowsBetween(Window.unboundedPreceding, -1)
-    # Rows of a key can only conflict in a run where their spans meet.
-    meets = spans.withColumn("_meets", F.coalesce(F.max("_last").over(earlier) >= F.col("_first"), F.lit(False)))
-    suspects = meets.withColumn("_meets", F.max("_meets").over(by_key)).where(F.col("_meets") | F.col(REPORT_HISTORY_V.key).isNull())
+    key = REPORT_HISTORY_V.key
+    earlier = Window.partitionBy(key).orderBy("_first", "_last").rowsBetween(Window.unboundedPreceding, -1)
+    # Rows of a key can only conflict in a run where their spans meet.  Such keys are sought without
+    # the rows' texts, so that whole rows are dealt out for these keys alone.
+    meets = spans.select(key, "_first", "_last").withColumn("_meets", F.max("_last").over(earlier) >= F.col("_first"))
+    keys = materialize(meets.where("_meets").select(key, "_meets").distinct(), f"{new_workspace(spans.sparkSession, 'conflicts')}/keys")
+    suspects = spans.join(keys, key, "left").where(F.col("_meets") | F.col(key).isNull())
     return H.quarantined_rows(each_run(suspects, schedule), REPORT_HISTORY_V)
 
 
