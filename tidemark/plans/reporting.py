@@ -29,9 +29,13 @@ def _drop_run(df: DataFrame) -> DataFrame:
     return df.drop(S.RUN)
 
 
-def _stages(spark: SparkSession, folder: str, cfg: SupervisionConfig = DEFAULT) -> tuple[S.Tables, S.Histories, S.Stages]:
+def _stages(spark: SparkSession, folder: str, cfg: SupervisionConfig = DEFAULT, write_series: bool = False) -> tuple[S.Tables, S.Histories, S.Stages]:
     t, h = prepared(spark, folder)
-    return t, h, S.stages(t, h, EVERYTHING, cfg)
+    return t, h, S.stages(t, h, EVERYTHING, cfg, write_series)
+
+
+def _enriched(spark: SparkSession, folder: str, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
+    return _stages(spark, folder, cfg, write_series=True)[2].enriched
 
 
 # --- as-of joins -----------------------------------------------------------------------
@@ -188,12 +192,12 @@ def metric_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs with curator, department, category, credit sign and labels valid on the date."""
-    return _drop_run(_stages(spark, folder)[2].enriched)
+    return _drop_run(_enriched(spark, folder))
 
 
 def route_department(spark: SparkSession, folder: str, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
     """The routing decision for each (category, department, metric) that occurs."""
-    e = _stages(spark, folder, cfg)[2].enriched
+    e = _enriched(spark, folder, cfg)
     return e.select("category", "department", "trg_name").distinct().withColumn(
         "trg_dep", S.route(F.col("category"), F.col("department"), F.col("trg_name"), cfg)
     )
@@ -201,7 +205,7 @@ def route_department(spark: SparkSession, folder: str, cfg: SupervisionConfig =
 
 def trigger_identity(spark: SparkSession, folder: str, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
     """Trigger key and unit for each (inn, dates, metric) that occurs."""
-    e = _stages(spark, folder, cfg)[2].enriched
+    e = _enriched(spark, folder, cfg)
     return e.select("inn", "dates", "trg_name").distinct().select(
         "inn", "dates", "trg_name",
         S.trigger_key(F.col("inn"), F.col("dates"), F.col("trg_name"), cfg).alias("trg_num"),
@@ -218,7 +222,7 @@ def change_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _evaluated(spark: SparkSession, folder: str, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
-    e = _stages(spark, folder, cfg)[2].enriched
+    e = _enriched(spark, folder, cfg)
     return S.evaluate(e, cfg, keep_internal=True)
 
 
@@ -280,7 +284,7 @@ def threshold_what_if(spark: SparkSession, folder: str, bound: Decimal = Decimal
     million had tolerance ``p`` (the correction of the unreachable band)."""
     t, h = prepared(spark, folder)
     corrected = DEFAULT.with_rules(r.with_band(bound, p) if r.name == OWN_FUNDS else r for r in DEFAULT.rules)
-    e = S.stages(t, h, EVERYTHING, DEFAULT).enriched.where(F.col("trg_name") == OWN_FUNDS)
+    e = S.stages(t, h, EVERYTHING, DEFAULT, write_series=True).enriched.where(F.col("trg_name") == OWN_FUNDS)
     m = R.change_measures(F.col("trg_wasvalue"), F.col("trg_nowvalue"))
     metric = F.col("trg_name")
 

@@ -42,6 +42,7 @@ from tidemark.schemas import (
     MONEY,
     REPORT_COLUMNS,
 )
+from tidemark.session import materialize, new_workspace
 
 RUN = "_run"
 
@@ -376,11 +377,12 @@ def own_funds_vs_prior(own: DataFrame, cfg: SupervisionConfig = DEFAULT) -> Data
 def own_funds_vs_minimum(minimum: DataFrame, own: DataFrame, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
     """Each required minimum after the cutoff with own funds of the same firm and date."""
     paired = join_same_period(_after_cutoff(minimum, cfg), own, [RUN, "inn", "dates"], {"value": "_own"})
-    return paired.select(
+    rows = paired.select(
         RUN, "dates", "inn", "name", F.lit(R_name(cfg, R.SHORTFALL)).alias("trg_name"),
         F.coalesce("value", F.lit(0)).cast(MONEY).alias("trg_wasvalue"),
         F.coalesce("_own", F.lit(0)).cast(MONEY).alias("trg_nowvalue"),
-    ).distinct()
+    )
+    return distinct_sorted(rows, ["inn", "dates"])
 
 
 def clients_vs_prior(clients: DataFrame, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
@@ -416,6 +418,13 @@ class Stages:
     report: DataFrame
 
 
+def distinct_sorted(rows: DataFrame, first: list[str]) -> DataFrame:
+    """Distinct rows, found by sorting them (by the columns ``first`` before the others).  ``distinct``
+    would hold a task's rows twice in memory, in a hash table before and after they are dealt out."""
+    order = Window.partitionBy(*first, *[c for c in rows.columns if c not in first]).orderBy(F.lit(0))
+    return rows.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
+
+
 def metric_pairs(own_pairs: DataFrame, shortfall_pairs: DataFrame, client_pairs: DataFrame) -> DataFrame:
     """The three pair sets stacked, duplicates kept."""
     cols = [RUN, "dates", "inn", "name", "trg_name"]
@@ -445,9 +454,8 @@ def enrich_attributes(pairs: DataFrame, t: Tables, h: Histories, schedule: Sched
         take={"curator": "_curator", "department": "_department", "other_dep": "_other_dep"}, how="left",
     )
     a = join_as_of(a, h.categories, [("inn", "inn")], F.col("dates"), take={"category": "_category"}, how="left", live_only=False)
-    # Dealt out first: otherwise each task would hold its distinct rows with all their texts in memory
-    # before the shuffle, where its share grows with the input.
-    return labelled(a, t, cfg).repartition("dates", "inn", "name", "trg_name").distinct()
+    # Dealt out first: otherwise each task would sort its rows with all their texts before the shuffle too.
+    return distinct_sorted(labelled(a, t, cfg).repartition("dates", "inn", "name", "trg_name"), ["inn", "dates", "trg_name"])
 
 
 def labelled(pairs: DataFrame, t: Tables, cfg: SupervisionConfig = DEFAULT) -> DataFrame:
@@ -502,11 +510,17 @@ def evaluate(enriched: DataFrame, cfg: SupervisionConfig = DEFAULT, keep_interna
     return e.select(RUN, *[c for c in REPORT_COLUMNS if c != "update_date"], *extra)
 
 
-def stages(t: Tables, h: Histories, schedule: Schedule, cfg: SupervisionConfig = DEFAULT) -> Stages:
+def stages(t: Tables, h: Histories, schedule: Schedule, cfg: SupervisionConfig = DEFAULT, write_series: bool = False) -> Stages:
+    """All stages of a report.  With ``write_series`` the three series are written first: their pairs
+    read each of them two or three times, and would derive it from the filings each time."""
     excluded = excluded_by_run(t, h, schedule, cfg)
     own = own_funds_series(t, h, schedule, cfg, excluded=excluded)
     minimum = minimum_funds_series(t, h, schedule, cfg, excluded=excluded)
     clients = client_count_series(t, h, schedule, cfg)
+    if write_series:
+        work = new_workspace(t.own_funds.sparkSession, "series")
+        series = {"own_funds": own, "min_funds": minimum, "client_counts": clients}
+        own, minimum, clients = (materialize(rows, f"{work}/{name}") for name, rows in series.items())
     own_pairs = own_funds_vs_prior(own, cfg)
     shortfall_pairs = own_funds_vs_minimum(minimum, own, cfg)
     client_pairs = clients_vs_prior(clients, cfg)
@@ -532,7 +546,7 @@ def trigger_report(
     histories; with one it returns the union of the runs' reports, each stamped with its
     run time (``as_of`` is then ignored)."""
     sched = schedule or Schedule.everything()
-    report = stages(t, h, sched, cfg).report
+    report = stages(t, h, sched, cfg, write_series=True).report
     return stamp(report, as_of if schedule is None else None)
 
 
