@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -33,7 +35,7 @@ from tidemark.plans.backfill import each_run, report_spans
 from tidemark.plans.config import DEFAULT, SupervisionConfig
 from tidemark.plans.inputs import prepared
 from tidemark.schemas import DIMENSIONS, REPORT_COLUMNS, REPORT_HISTORY_V, Versioned
-from tidemark.session import materialize, new_workspace
+from tidemark.session import materialize, new_workspace, work_deleted
 from tidemark.sources import fs
 
 SCHEMA_NAME = "TIDEMARK"
@@ -191,9 +193,10 @@ def bootstrap(spark: SparkSession, t: S.Tables, root: str, run_time: datetime |
         hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
     intervals = materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
     h = S.Histories(hist["company"], hist["licenses"], hist["curators"], hist["form_lines"], intervals)
-    report = materialize(
-        S.trigger_report(t, h, run_time, S.Schedule((run_time,), (S.END,)), cfg), f"{sp}/report"
-    )
+    with work_deleted(spark):
+        report = materialize(
+            S.trigger_report(t, h, run_time, S.Schedule((run_time,), (S.END,)), cfg), f"{sp}/report"
+        )
     materialize(H.quarantined_rows(report, REPORT_HISTORY_V), f"{sp}/quarantine/{REPORT_HISTORY_V.table}")
     segments[REPORT_HISTORY_V.table] = write_history(
         store, state, REPORT_HISTORY_V, H.initial_history(report, REPORT_HISTORY_V, run_time), run_time, []
@@ -204,6 +207,18 @@ def bootstrap(spark: SparkSession, t: S.Tables, root: str, run_time: datetime |
     return store.table(store.manifest(), "report")
 
 
+@contextmanager
+def _deleted_if_stopped(store: Store, state: str, segments: dict[str, list[str]], before: dict[str, list[str]]) -> Iterator[None]:
+    """Deletes the tables of a new state when the run that writes them stops: no state that is
+    published reads them, and a restarted run writes its own."""
+    try:
+        yield
+    except BaseException:
+        for path in [store.state_path(state), *(p for table, paths in segments.items() for p in paths if p not in before[table])]:
+            fs.delete_own(store.spark, path)
+        raise
+
+
 def run_month(
     spark: SparkSession,
     t: S.Tables,
@@ -244,28 +259,30 @@ def run_month(
     sp = store.state_path(state)
     segments: dict[str, list[str]] = {}
     hist: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        load = getattr(t, spec.table).where(F.col(spec.load_col) == ts_lit(as_of))
-        materialize(H.quarantined_rows(load, spec), f"{sp}/quarantine/{spec.table}")
-        open_rows = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{spec.table}")
-        applied = H.apply_snapshot(open_rows, load, spec, as_of)
-        segments[spec.table] = write_history(store, state, spec, applied, as_of, prev["segments"][spec.table])
-        hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
-    checkpoint("dimensions")
-    intervals = materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
-    checkpoint("intervals")
-    h = S.Histories(hist["company"], hist["licenses"], hist["curators"], hist["form_lines"], intervals)
-    report = materialize(S.trigger_report(t, h, as_of, S.Schedule.single(as_of), cfg), f"{sp}/report")
-    checkpoint("report")
-    materialize(H.quarantined_rows(report, REPORT_HISTORY_V), f"{sp}/quarantine/{REPORT_HISTORY_V.table}")
-    prev_open = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{REPORT_HISTORY_V.table}")
-    applied = H.apply_snapshot(prev_open, report, REPORT_HISTORY_V, as_of)
-    segments[REPORT_HISTORY_V.table] = write_history(store, state, REPORT_HISTORY_V, applied, as_of, prev["segments"][REPORT_HISTORY_V.table])
-    hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
-    checkpoint("report_history")
-    marks = advance_watermarks(store.table(prev, "watermarks"), latest_changes(hist))
-    materialize(marks, f"{sp}/watermarks")
-    checkpoint("watermarks")
+    with _deleted_if_stopped(store, state, segments, prev["segments"]):
+        for spec in DIMENSIONS:
+            load = getattr(t, spec.table).where(F.col(spec.load_col) == ts_lit(as_of))
+            materialize(H.quarantined_rows(load, spec), f"{sp}/quarantine/{spec.table}")
+            open_rows = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{spec.table}")
+            applied = H.apply_snapshot(open_rows, load, spec, as_of)
+            segments[spec.table] = write_history(store, state, spec, applied, as_of, prev["segments"][spec.table])
+            hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
+        checkpoint("dimensions")
+        intervals = materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
+        checkpoint("intervals")
+        h = S.Histories(hist["company"], hist["licenses"], hist["curators"], hist["form_lines"], intervals)
+        with work_deleted(spark):
+            report = materialize(S.trigger_report(t, h, as_of, S.Schedule.single(as_of), cfg), f"{sp}/report")
+        checkpoint("report")
+        materialize(H.quarantined_rows(report, REPORT_HISTORY_V), f"{sp}/quarantine/{REPORT_HISTORY_V.table}")
+        prev_open = store.spark.read.parquet(f"{store.state_path(prev['state'])}/open/{REPORT_HISTORY_V.table}")
+        applied = H.apply_snapshot(prev_open, report, REPORT_HISTORY_V, as_of)
+        segments[REPORT_HISTORY_V.table] = write_history(store, state, REPORT_HISTORY_V, applied, as_of, prev["segments"][REPORT_HISTORY_V.table])
+        hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
+        checkpoint("report_history")
+        marks = advance_watermarks(store.table(prev, "watermarks"), latest_changes(hist))
+        materialize(marks, f"{sp}/watermarks")
+        checkpoint("watermarks")
     store.publish({**prev, "state": state, "as_of": as_of.isoformat(), "segments": segments})
     return store.table(store.manifest(), "report")
 
@@ -337,15 +354,19 @@ def seed_store(spark: SparkSession, t: S.Tables, h: S.Histories, root: str, upto
     hist: dict[str, DataFrame] = {}
     for spec in DIMENSIONS:
         snaps = getattr(t, spec.table).where(F.col(spec.load_col) <= ts_lit(upto))
-        segments[spec.table] = write_history(store, state, spec, H.build_history(snaps, spec), last_run, [])
+        with work_deleted(spark):
+            segments[spec.table] = write_history(store, state, spec, H.build_history(snaps, spec), last_run, [])
         hist[spec.table] = store.history({"state": state, "segments": segments}, spec.table)
     materialize(S.category_intervals(t.categorization), f"{sp}/category_intervals")
-    spans = materialize(report_spans(t, h, schedule, cfg), f"{sp}/_backfill")
+    with work_deleted(spark):
+        spans = materialize(report_spans(t, h, schedule, cfg), f"{sp}/_backfill")
     in_last = spans.where(F.col("_last") == schedule.size - 1).withColumn("_first", F.col("_last"))
     materialize(each_run(in_last, schedule), f"{sp}/report")
-    segments[REPORT_HISTORY_V.table] = write_history(
-        store, state, REPORT_HISTORY_V, report_history_from_spans(spans, schedule), last_run, []
-    )
+    with work_deleted(spark):
+        segments[REPORT_HISTORY_V.table] = write_history(
+            store, state, REPORT_HISTORY_V, report_history_from_spans(spans, schedule), last_run, []
+        )
+    fs.delete_own(spark, f"{sp}/_backfill")
     hist[REPORT_HISTORY_V.table] = store.history({"state": state, "segments": segments}, REPORT_HISTORY_V.table)
     first = register_watermarks(None, spark, [s.watermark_name for s in HISTORY_TABLES], schedule.run_times[0])
     materialize(advance_watermarks(first, latest_changes(hist)), f"{sp}/watermarks")
@@ -513,8 +534,9 @@ def report_append(spark: SparkSession, folder: str, runs: tuple[datetime, ...] =
     """Append the reports of consecutive runs to an empty archive (each run once, even if
     repeated) and return the archive."""
     t, h = prepared(spark, folder)
-    reports = materialize(report_backfill(t, h, S.Schedule(runs, runs)), f"{new_workspace(spark, 'reports')}/r")
-    archive = new_workspace(spark, "archive")
+    work, archive = new_workspace(spark, "reports"), new_workspace(spark, "archive")
+    with work_deleted(spark):
+        reports = materialize(report_backfill(t, h, S.Schedule(runs, runs)), f"{work}/r")
     for run in runs:
         one = reports.where(F.col("update_date") == ts_lit(run))
         append_report(spark, archive, one, run)

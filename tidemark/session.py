@@ -12,9 +12,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources import fs
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured for the session."""
@@ -29,7 +32,29 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run under the shared folder."""
-    return f"{shared_dir(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/tidemark/{purpose}-{uuid.uuid4().hex[:12]}"
+    taken = _TAKEN.get()
+    if taken is not None:
+        taken.append(path)
+    return path
+
+
+#: The folders taken so far in the innermost block of :func:`work_deleted`.
+_TAKEN: ContextVar[list[str] | None] = ContextVar("taken", default=None)
+
+
+@contextmanager
+def work_deleted(spark: SparkSession) -> Iterator[None]:
+    """Deletes the folders that were taken by :func:`new_workspace` inside the block when it ends.  A
+    result that reads them must be written elsewhere by then."""
+    taken: list[str] = []
+    outer = _TAKEN.set(taken)
+    try:
+        yield
+    finally:
+        _TAKEN.reset(outer)
+        for path in taken:
+            fs.delete_own(spark, path)
 
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
