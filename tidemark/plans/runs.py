@@ -448,9 +448,13 @@ def trigger_history(spark: SparkSession, folder: str) -> DataFrame:
     t, h = prepared(spark, folder)
     schedule = run_schedule(t)
     base = new_workspace(spark, "trigger-history")
-    spans = materialize(report_spans(t, h, schedule), f"{base}/reports")
-    materialize(quarantined_reports(spans, schedule), f"{base}/quarantine")
-    return materialize(report_history_from_spans(spans, schedule), f"{base}/history")
+    with work_deleted(spark):
+        spans = materialize(report_spans(t, h, schedule), f"{base}/reports")
+    with work_deleted(spark):
+        materialize(quarantined_reports(spans, schedule), f"{base}/quarantine")
+        history = materialize(report_history_from_spans(spans, schedule), f"{base}/history")
+    fs.delete_own(spark, f"{base}/reports")
+    return history
 
 
 def restatements(history: DataFrame) -> DataFrame:
