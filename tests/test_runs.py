@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import ts_lit
 from tidemark.plans import runs
 from tidemark.plans.inputs import prepared
-from tidemark.schemas import REPORT_COLUMNS, REPORT_HISTORY_V
+from tidemark.schemas import REPORT, REPORT_COLUMNS, REPORT_HISTORY_V
 
 LAST = datetime(2024, 12, 1)
 
@@ -100,3 +100,9 @@ def test_run_diff(spark):
     later = spark.createDataFrame([row("b", 1), row("c", 0), row("d", 0)], cols)
     got = {r["trg_num"]: r["change"] for r in runs.run_diff(earlier, later).collect()}
     assert got == {"a": "removed", "b": "changed", "d": "added"}
+
+
+def test_run_diff_needs_one_shuffle(spark):
+    report = spark.createDataFrame([], REPORT)
+    plan = runs.run_diff(report, report)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan

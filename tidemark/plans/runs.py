@@ -492,18 +492,18 @@ def run_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
     differs); unchanged keys give no row.  Rows compare null-safely, ignoring update_date."""
     cols = [c for c in REPORT_COLUMNS if c != "update_date"]
     both = earlier.select(*cols, F.lit(1).alias("_side")).unionByName(later.select(*cols, F.lit(2).alias("_side")))
-    rows = both.groupBy(*cols).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
-    per_key = rows.groupBy("trg_num").agg(
+    # Dealt out by key once, for both groupings; grouping first would hold a whole file's rows in a task.
+    rows = both.repartition("trg_num").groupBy(*cols).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
+    j = rows.groupBy("trg_num").agg(
         F.max((F.col("_lo") == 1).cast("int")).alias("_in1"),
         F.max((F.col("_hi") == 2).cast("int")).alias("_in2"),
+        # Rows seen in only one report make the key changed when it occurs in both.
+        F.count_if(F.col("_lo") == F.col("_hi")).alias("_one"),
     )
-    # Rows seen in only one report make the key changed when it occurs in both.
-    one_sided = rows.where(F.col("_lo") == F.col("_hi")).groupBy("trg_num").agg(F.count(F.lit(1)).alias("_one"))
-    j = per_key.join(one_sided, "trg_num", "left")
     out = (
         F.when(F.col("_in1") == 0, F.lit("added"))
         .when(F.col("_in2") == 0, F.lit("removed"))
-        .when(F.coalesce(F.col("_one"), F.lit(0)) > 0, F.lit("changed"))
+        .when(F.col("_one") > 0, F.lit("changed"))
     )
     return j.select("trg_num", out.alias("change")).where(F.col("change").isNotNull())
 
@@ -511,8 +511,9 @@ def run_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def report_run_diff(spark: SparkSession, folder: str, earlier: datetime = datetime(2024, 11, 1), later: datetime = LAST_LOAD) -> DataFrame:
     """Compare the reports of two consecutive runs."""
     t, h = prepared(spark, folder)
-    reports = report_backfill(t, h, S.Schedule((earlier, later), (earlier, later)))
-    reports = materialize(reports, f"{new_workspace(spark, 'run-diff')}/reports")
+    work = new_workspace(spark, "run-diff")
+    with work_deleted(spark):
+        reports = materialize(report_backfill(t, h, S.Schedule((earlier, later), (earlier, later))), f"{work}/reports")
     return run_diff(
         reports.where(F.col("update_date") == ts_lit(earlier)), reports.where(F.col("update_date") == ts_lit(later))
     )
