@@ -11,7 +11,7 @@ from made_tables import BROKERAGE, tables
 from tidemark.operators import history as H
 from tidemark.plans import repairs, runs
 from tidemark.plans import supervision as S
-from tidemark.schemas import DIMENSIONS, FIRST_LOAD, REPORT_COLUMNS
+from tidemark.schemas import DIMENSIONS, FIRST_LOAD, REPORT, REPORT_COLUMNS
 from tidemark.session import materialize
 
 LOADS = [FIRST_LOAD, datetime(2023, 1, 1), datetime(2023, 2, 1)]
@@ -88,3 +88,9 @@ def test_changed_rows_show_both_sides(spark):
         ("before", "more", "A"), ("after", "more", "A"), ("after", "more", "B"), ("before", "gone", "A"),
         ("after", "new", "A"), ("before", "other", "A"), ("after", "other", "a"),
     ])
+
+
+def test_changed_rows_are_found_with_one_shuffle(spark):
+    report = spark.createDataFrame([], REPORT)
+    plan = repairs.changed_rows(report, report)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan

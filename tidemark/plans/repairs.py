@@ -17,7 +17,7 @@ from tidemark.plans.config import DEFAULT, SupervisionConfig
 from tidemark.plans.inputs import load_times_of, prepared
 from tidemark.plans.reporting import REPORT_AS_OF
 from tidemark.schemas import COMPANY_V, DIMENSIONS, REPORT_COLUMNS, REPORT_HISTORY_V
-from tidemark.session import materialize, new_workspace
+from tidemark.session import materialize, new_workspace, work_deleted
 
 LATE_LOAD = datetime(2024, 7, 1)
 LATE_ARRIVAL = datetime(2024, 12, 15)
@@ -28,7 +28,8 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct rows of both reports for every trigger key whose rows differ between them,
     with ``state`` ``before`` or ``after``.  ``update_date`` is ignored."""
     both = before.select(*REPORT_ROW, F.lit("before").alias("state")).unionByName(after.select(*REPORT_ROW, F.lit("after").alias("state")))
-    rows = both.groupBy(*REPORT_ROW).agg(F.collect_set("state").alias("_states"))
+    # Dealt out by key once: the grouping and the window share that shuffle.
+    rows = both.repartition("trg_num").groupBy(*REPORT_ROW).agg(F.collect_set("state").alias("_states"))
     differs = F.max(F.size("_states") < 2).over(Window.partitionBy("trg_num"))
     return rows.withColumn("_differs", differs).where("_differs").select(F.explode("_states").alias("state"), *REPORT_ROW)
 
@@ -73,8 +74,9 @@ def repair_late_load(
     intervals = materialize(S.category_intervals(t.categorization), f"{path}/category_intervals")
     reports = []
     for name, tables in (("report_before", before), ("report", after)):
-        report = S.trigger_report(t, S.Histories(**tables, categories=intervals), as_of, cfg=cfg)
-        reports.append(materialize(report, f"{path}/{name}"))
+        with work_deleted(spark):
+            report = S.trigger_report(t, S.Histories(**tables, categories=intervals), as_of, cfg=cfg)
+            reports.append(materialize(report, f"{path}/{name}"))
     name = REPORT_HISTORY_V.table
     materialize(H.quarantined_rows(reports[1], REPORT_HISTORY_V), f"{path}/quarantine/{name}")
     open_rows = spark.read.parquet(f"{store.state_path(prev['state'])}/open/{name}")
