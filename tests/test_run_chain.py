@@ -8,12 +8,12 @@ from datetime import datetime
 
 import pytest
 from made_tables import BROKERAGE, tables
+from tidemark import session
 from tidemark.functions import now
 from tidemark.operators import history as H
 from tidemark.plans import runs
 from tidemark.plans import supervision as S
 from tidemark.schemas import DIMENSIONS, FIRST_LOAD, REPORT_HISTORY_V
-from tidemark.session import shared_dir
 
 MONTHS = [datetime(2023, m, 1) for m in (1, 2, 3)]
 
@@ -54,20 +54,20 @@ def test_chain_of_runs_equals_one_pass(spark, scratch):
     assert bag(store.history(state, REPORT_HISTORY_V.table), REPORT_HISTORY_V.history_columns) == want
 
 
-def test_a_store_keeps_only_its_published_state(spark, scratch):
-    t = made(spark)
-    local = lambda path: path.removeprefix("file:")
+def test_a_store_keeps_only_its_published_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: f"{scratch}/shared")  # other tests may use the usual one
+    t, root = made(spark), f"{scratch}/store"
+    files = lambda path: set(os.listdir(path.removeprefix("file:")))
     built = {spec.table: H.build_history(getattr(t, spec.table), spec) for spec in DIMENSIONS}
-    before = set(os.listdir(f"{local(shared_dir(spark))}/tidemark"))
-    manifest = runs.seed_store(spark, t, S.Histories(**built, categories=S.category_intervals(t.categorization)), scratch, MONTHS[1])
-    segments = {table: os.listdir(f"{local(scratch)}/segments/{table}") for table in manifest["segments"]}
+    before = files(f"{scratch}/shared/tidemark")
+    manifest = runs.seed_store(spark, t, S.Histories(**built, categories=S.category_intervals(t.categorization)), root, MONTHS[1])
+    segments = {table: files(f"{root}/segments/{table}") for table in manifest["segments"]}
     with pytest.raises(runs.RunStopped):
-        runs.run_month(spark, t, scratch, MONTHS[2], stop_after="report_history")
-    assert os.listdir(f"{local(scratch)}/states") == [manifest["state"]]
-    assert {table: os.listdir(f"{local(scratch)}/segments/{table}") for table in manifest["segments"]} == segments
-    assert "_backfill" not in os.listdir(f"{local(scratch)}/states/{manifest['state']}")
-    left = set(os.listdir(f"{local(shared_dir(spark))}/tidemark")) - before
-    assert not [name for name in left if name.startswith(("series-", "timeline-"))]
+        runs.run_month(spark, t, root, MONTHS[2], stop_after="report_history")
+    assert files(f"{root}/states") == {manifest["state"]}
+    assert {table: files(f"{root}/segments/{table}") for table in manifest["segments"]} == segments
+    assert "_backfill" not in files(f"{root}/states/{manifest['state']}")
+    assert files(f"{scratch}/shared/tidemark") == before
 
 
 def test_first_run_without_a_time_is_stamped_now(spark, scratch):
